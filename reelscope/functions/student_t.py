@@ -21,10 +21,14 @@ from pyspark.sql import types as T
 # package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_LGAMMA = np.vectorize(math.lgamma, otypes=[float])
 _TINY = 1e-300
 
 
+def _lgamma(values: np.ndarray) -> np.ndarray:
+    flat = [math.lgamma(float(v)) for v in np.ravel(values)]
+    return np.asarray(flat, dtype=float).reshape(np.shape(values))
+
+
 def _beta_continued_fraction(a: np.ndarray, b: np.ndarray, x: np.ndarray, iterations: int = 300) -> np.ndarray:
     qab, qap, qam = a + b, a + 1.0, a - 1.0
     c = np.ones_like(x)
@@ -60,7 +64,7 @@ def regularized_incomplete_beta(a, b, x) -> np.ndarray:
     inner = (x > 0) & (x < 1)
     if inner.any():
         ai, bi, xi = a[inner], b[inner], x[inner]
-        log_front = (_LGAMMA(ai + bi) - _LGAMMA(ai) - _LGAMMA(bi)
+        log_front = (_lgamma(ai + bi) - _lgamma(ai) - _lgamma(bi)
                      + ai * np.log(xi) + bi * np.log1p(-xi))
         front = np.exp(log_front)
         direct = xi < (ai + 1.0) / (ai + bi + 2.0)
