@@ -29,7 +29,8 @@ def _lgamma(values: np.ndarray) -> np.ndarray:
     return np.asarray(flat, dtype=float).reshape(np.shape(values))
 
 
-def _beta_continued_fraction(a: np.ndarray, b: np.ndarray, x: np.ndarray, iterations: int = 300) -> np.ndarray:
+def _beta_continued_fraction(a: np.ndarray, b: np.ndarray, x: np.ndarray, iterations: int = 500,
+                             eps: float = 1e-16) -> np.ndarray:
     qab, qap, qam = a + b, a + 1.0, a - 1.0
     c = np.ones_like(x)
     d = 1.0 - qab * x / qap
@@ -51,7 +52,10 @@ def _beta_continued_fraction(a: np.ndarray, b: np.ndarray, x: np.ndarray, iterat
         c = 1.0 + aa / c
         c = np.where(np.abs(c) < _TINY, _TINY, c)
         d = 1.0 / d
-        h = h * d * c
+        step = d * c
+        h = h * step
+        if np.all(np.abs(step - 1.0) < eps):
+            break
     return h
 
 
@@ -87,7 +91,7 @@ def two_sided_p(t, dof) -> np.ndarray:
     return np.where(bad & ~(np.isinf(t) & (dof > 0)), np.nan, p)
 
 
-def quantile(prob, dof, iterations: int = 200) -> np.ndarray:
+def quantile(prob, dof, iterations: int = 64) -> np.ndarray:
     """The ``prob`` quantile (0.5 < prob < 1) of Student's t, by bisection."""
     prob, dof = (np.asarray(v, dtype=float) for v in np.broadcast_arrays(prob, dof))
     target = 2.0 * (1.0 - prob)
@@ -120,3 +124,19 @@ def t_two_sided_p(t: pd.Series, dof: pd.Series) -> pd.Series:
 def t_quantile(prob: pd.Series, dof: pd.Series) -> pd.Series:
     """Column version of ``quantile``; NULL in, NULL out."""
     return _as_series(quantile(prob.astype(float).to_numpy(), dof.astype(float).to_numpy()), prob.index)
+
+
+@F.pandas_udf(T.StructType([T.StructField("q", T.DoubleType()),
+                            T.StructField("p_const", T.DoubleType()),
+                            T.StructField("p_x", T.DoubleType())]))
+def line_t_tests(t_const: pd.Series, t_x: pd.Series, dof: pd.Series, prob: pd.Series) -> pd.DataFrame:
+    """Per fitted line: the ``prob`` t quantile and both terms' two-sided p-values.
+
+    One call per batch of lines keeps the Python work to a single stage.
+    """
+    d = dof.astype(float).to_numpy()
+    return pd.DataFrame({
+        "q": _as_series(quantile(prob.astype(float).to_numpy(), d), dof.index),
+        "p_const": _as_series(two_sided_p(t_const.astype(float).to_numpy(), d), dof.index),
+        "p_x": _as_series(two_sided_p(t_x.astype(float).to_numpy(), d), dof.index),
+    })
