@@ -42,16 +42,17 @@ def shared_dir(spark: SparkSession) -> str:
     registered as the checkpoint folder so that single-machine runs work.
     """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if path:
-        return path.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise ValueError("spark.checkpoint.dir must name a shared folder on a cluster")
-    path = tempfile.mkdtemp(prefix="reelscope-")
-    sc.setCheckpointDir(path)
-    return sc.getCheckpointDir().rstrip("/")
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        # The configured folder itself (Spark checkpoints go to a per-context
+        # subfolder of it), so a restarted application finds earlier output.
+        return configured.rstrip("/")
+    if not sc.getCheckpointDir():
+        if not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a shared folder on a cluster")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="reelscope-"))
+    # setCheckpointDir adds a per-context subfolder; its parent is the folder given.
+    return sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
 
 
 def job_dir(spark: SparkSession, job: str, key: str | None = None) -> str:
