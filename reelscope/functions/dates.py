@@ -36,13 +36,18 @@ def utc_day(epoch: Column) -> Column:
 def utc_datetime_text(epoch: Column) -> Column:
     """'yyyy-MM-dd HH:mm:ss' of the UTC time, zero-padded, 24-hour clock."""
     second_of_day = F.pmod(epoch, F.lit(SECONDS_PER_DAY))
+
+    def two_digits(c: Column) -> Column:
+        return F.lpad(c.cast("int").cast("string"), 2, "0")
+
     return F.concat(
-        F.date_format(utc_date(epoch), "yyyy-MM-dd"),
+        utc_date(epoch).cast("string"),
         F.lit(" "),
-        F.format_string("%02d:%02d:%02d",
-                        (second_of_day / 3600).cast("int"),
-                        (F.pmod(second_of_day, F.lit(3600)) / 60).cast("int"),
-                        F.pmod(second_of_day, F.lit(60)).cast("int")),
+        two_digits(F.floor(second_of_day / 3600)),
+        F.lit(":"),
+        two_digits(F.floor(F.pmod(second_of_day, F.lit(3600)) / 60)),
+        F.lit(":"),
+        two_digits(F.pmod(second_of_day, F.lit(60))),
     )
 
 
