@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelscope.sources import feed
+from reelscope.sources import feed, versioned
 from reelscope.session import job_dir
 from reelscope.sources.tables import read_table, table_path
 
@@ -30,12 +30,10 @@ def catalog_csv_typed(spark: SparkSession, base: str, out_dir: str | None = None
 def catalog_feed_merge(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the newest valid feed record per movie into the catalog and write it.
 
-    The merged catalog is written under ``out_dir`` (replacing an earlier
-    run's), so a rerun after a stop gives the same table.
+    The merged catalog is a new version of the versioned table
+    ``out_dir/catalog``, so a rerun after a stop gives the same table.
     """
     out_dir = out_dir or job_dir(spark, "catalog_feed", table_path(base, "movie_lines"))
     records, _ = _parse(spark, base, out_dir)
     merged = feed.merge_catalog(read_table(spark, base, "movies"), records)
-    path = os.path.join(out_dir, "catalog")
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return versioned.append_version(spark, merged, os.path.join(out_dir, "catalog"))

@@ -14,6 +14,8 @@ import os
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelscope.sources import versioned
+
 # One RFC 4180 field: wholly quoted (a doubled quote stands for one quote) or
 # unquoted without commas or quotes.  Possessive quantifiers keep the Java
 # regex engine iterative on long fields.
@@ -75,17 +77,17 @@ def parse_catalog_lines(lines: DataFrame) -> DataFrame:
 def write_parsed(parsed: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write valid records and the quarantine (file, line_no, raw line, reason).
 
-    Returns both read back.  Each write replaces its folder, so a rerun
-    after a stop gives the same tables.
+    Both are versioned tables under ``out_dir`` (``records``, ``quarantine``);
+    each run adds a version, so a rerun after a stop gives the same tables.
+    Returns both read back.
     """
     spark = parsed.sparkSession
-    records_path = os.path.join(out_dir, "records")
-    quarantine_path = os.path.join(out_dir, "quarantine")
-    parsed.where(F.col("reason").isNull()).select(*RECORD_COLUMNS) \
-        .write.mode("overwrite").parquet(records_path)
-    parsed.where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason") \
-        .write.mode("overwrite").parquet(quarantine_path)
-    return spark.read.parquet(records_path), spark.read.parquet(quarantine_path)
+    records = versioned.append_version(
+        spark, parsed.where(F.col("reason").isNull()).select(*RECORD_COLUMNS), os.path.join(out_dir, "records"))
+    quarantine = versioned.append_version(
+        spark, parsed.where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason"),
+        os.path.join(out_dir, "quarantine"))
+    return records, quarantine
 
 
 def newest_records(records: DataFrame) -> DataFrame:
