@@ -193,3 +193,48 @@ def mllib_fit_traces(points: DataFrame, group: str = "series", x: str = "X", y:
         assembled.unpersist()
     schema = f"{group} STRING, iterations INT, loss_history ARRAY<DOUBLE>, slope DOUBLE, intercept DOUBLE"
     return spark.createDataFrame(traces, schema)
+
+
+def quadratic_fit(points: DataFrame, group: str = "series", x: str = "X", y: str = "Y") -> DataFrame:
+    """Least-squares ``Y = a0 + a1*X + a2*X^2`` per group, with ``r2`` and ``n``.
+
+    X is centred on its group mean before the power sums are taken (a second
+    pass), which keeps the 3x3 normal equations well conditioned; they are
+    solved by Cramer's rule in column arithmetic and mapped back to X.
+    Coefficients are NULL when the system is singular (fewer than three
+    distinct X values).  ``r2`` comes from a residual pass.
+    """
+    rows = fit_rows(points, x, y)
+    means = rows.groupBy(group).agg(F.avg(x).alias("_mx"), F.avg(y).alias("_my"))
+    u = F.col(x) - F.col("_mx")
+    v = F.col(y) - F.col("_my")
+    sums = rows.join(means, group).groupBy(group, "_mx", "_my").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(u).alias("s1"), F.sum(u * u).alias("s2"), F.sum(u * u * u).alias("s3"),
+        F.sum(u * u * u * u).alias("s4"),
+        F.sum(v).alias("t0"), F.sum(u * v).alias("t1"), F.sum(u * u * v).alias("t2"))
+    n = F.col("n").cast("double")
+    s1, s2, s3, s4 = (F.col(c) for c in ("s1", "s2", "s3", "s4"))
+    t0, t1, t2 = (F.col(c) for c in ("t0", "t1", "t2"))
+
+    def det3(a11, a12, a13, a21, a22, a23, a31, a32, a33):
+        return a11 * (a22 * a33 - a23 * a32) - a12 * (a21 * a33 - a23 * a31) + a13 * (a21 * a32 - a22 * a31)
+
+    det = det3(n, s1, s2, s1, s2, s3, s2, s3, s4)
+    scale = n * s2 * s4
+    ok = (F.col("n") >= 3) & (F.abs(det) > F.lit(1e-12) * F.abs(scale))
+    c0 = F.when(ok, det3(t0, s1, s2, t1, s2, s3, t2, s3, s4) / det)
+    c1 = F.when(ok, det3(n, t0, s2, s1, t1, s3, s2, t2, s4) / det)
+    c2 = F.when(ok, det3(n, s1, t0, s1, s2, t1, s2, s3, t2) / det)
+    m = F.col("_mx")
+    solved = sums.select(
+        group, "n", "_mx", "_my",
+        (F.col("_my") + c0 - c1 * m + c2 * m * m).alias("a0"),
+        (c1 - F.lit(2.0) * c2 * m).alias("a1"),
+        c2.alias("a2"))
+    fitted = rows.join(solved.select(group, "a0", "a1", "a2", "_my"), group)
+    e = F.col(y) - (F.col("a0") + F.col("a1") * F.col(x) + F.col("a2") * F.col(x) * F.col(x))
+    dev = F.col(y) - F.col("_my")
+    r2 = fitted.groupBy(group).agg(
+        F.when(F.sum(dev * dev) > 0, F.lit(1.0) - F.sum(e * e) / F.sum(dev * dev)).alias("r2"))
+    return solved.join(r2, group, "left").select(group, "a0", "a1", "a2", "r2", F.col("n").cast("long").alias("n"))

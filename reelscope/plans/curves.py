@@ -116,3 +116,12 @@ def xy_fit_report(spark: SparkSession, base: str) -> DataFrame:
             .join(series, GROUP, "left")
             .join(truth, GROUP, "left")
             .orderBy(GROUP))
+
+
+def xy_quadratic_fit(spark: SparkSession, base: str) -> DataFrame:
+    """Least-squares quadratic ``Y = a0 + a1*X + a2*X^2`` per point set, with R squared.
+
+    Several point sets follow known quadratics that a straight line fits
+    poorly; this fit can be compared with the series table's true curve.
+    """
+    return reg.quadratic_fit(_points(spark, base), GROUP).orderBy(GROUP)

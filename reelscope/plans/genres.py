@@ -91,3 +91,24 @@ def user_genre_stats(spark: SparkSession, base: str) -> DataFrame:
 def rating_value_counts(spark: SparkSession, base: str) -> DataFrame:
     """How often each rating value (NULL included) occurs, ascending by value."""
     return agg.value_counts(read_table(spark, base, "ratings").select("rating"), "rating")
+
+
+def genre_share_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Each genre's share of the month's joined ratings.
+
+    ``count`` is the genre's joined ratings in the month (as in
+    genre_monthly_counts), ``month_ratings`` the month's joined ratings, each
+    rating once whatever its number of genres, and ``share`` their ratio.
+    Both come from one per-(movie, month) count taken before the join.
+    """
+    movies = read_table(spark, base, "movies").select("movieId", "genres")
+    ratings = read_table(spark, base, "ratings")
+    per_month = tl.with_year_month(ratings.select("movieId", "timestamp")).groupBy("movieId", "year", "month").count()
+    joined = per_month.join(movies, "movieId", "inner")
+    totals = joined.groupBy("year", "month").agg(F.sum("count").cast("long").alias("month_ratings"))
+    counted = cat.explode_genres(joined).groupBy("genre", "year", "month").agg(
+        F.sum("count").cast("long").alias("count"))
+    shares = counted.join(totals, ["year", "month"], "inner")
+    return (shares.select("genre", "year", "month", "count", "month_ratings",
+                          (F.col("count") / F.col("month_ratings")).alias("share"))
+            .orderBy("genre", "year", "month"))

@@ -47,3 +47,10 @@ def streaming_title_rating_stats(spark: SparkSession, base: str, out_dir: str |
     rs.start_title_stats(rs.read_ratings_stream(spark, source), read_table(spark, base, "movies"), out_dir)
     schema = "title STRING, min_rating DOUBLE, avg_rating DOUBLE, max_rating DOUBLE, rating_cnt BIGINT"
     return rs.read_result(spark, out_dir, schema)
+
+
+def streaming_genre_monthly_counts(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Joined ratings per genre and month kept current while ratings stream in."""
+    source, out_dir = _source_and_dir(spark, base, "streaming_genre_monthly_counts", out_dir)
+    rs.start_genre_monthly_counts(rs.read_ratings_stream(spark, source), read_table(spark, base, "movies"), out_dir)
+    return rs.read_result(spark, out_dir, "genre STRING, year INT, month INT, count BIGINT")

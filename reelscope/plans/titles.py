@@ -152,3 +152,19 @@ def approx_title_rating_median(spark: SparkSession, base: str, k: int = 1000) ->
         F.sum("_cnt").cast("long").alias("rating_cnt"))
     median = F.when(F.col("rating_cnt") > 0, F.kll_sketch_get_quantile_double("_sketch", F.lit(0.5)))
     return merged.select("title", median.alias("median_rating"), "rating_cnt")
+
+
+def title_rating_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Mean rating and rating count per cleaned title and UTC rating year.
+
+    Shows how a title's reception moves over the years after release.
+    Ratings are reduced per (movie, year) before the join with the catalog.
+    """
+    from reelscope.functions import dates
+    movies = read_table(spark, base, "movies")
+    ratings = read_table(spark, base, "ratings")
+    with_year = ratings.withColumn("rating_year", dates.utc_year(F.col("timestamp")))
+    partials = agg.rating_partials(with_year, ["movieId", "rating_year"])
+    joined = partials.join(cat.clean_titles(movies).select("movieId", "title"), "movieId", "inner")
+    trend = agg.combine_partials(joined, ["title", "rating_year"], with_extremes=False)
+    return trend.orderBy(F.col("title").asc_nulls_first(), "rating_year")

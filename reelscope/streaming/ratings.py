@@ -125,6 +125,30 @@ def start_title_stats(stream: DataFrame, movies: DataFrame, out_dir: str, availa
     return _finish(_trigger(writer, available_now, interval).start(), available_now)
 
 
+def start_genre_monthly_counts(stream: DataFrame, movies: DataFrame, out_dir: str,
+                               available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+    """Keep ``genre, year, month, count`` of all rows so far in a versioned table.
+
+    The stream keeps a count per (movie, year, month) as state; each batch
+    joins that table to the fixed catalog's genres and sums per genre.
+    """
+    e = F.col("timestamp")
+    counts = (stream.select("movieId", dates.utc_year(e).alias("year"), dates.utc_month(e).alias("month"))
+              .groupBy("movieId", "year", "month").count())
+    genres = movies.select("movieId", "genres")
+    table = os.path.join(out_dir, "table")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        exploded = cat.explode_genres(batch.join(genres, "movieId", "inner"))
+        summed = exploded.groupBy("genre", "year", "month").agg(F.sum("count").cast("long").alias("count"))
+        versioned.write_version(summed, table, batch_id + 1)
+
+    writer = (counts.writeStream.outputMode("complete")
+              .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
+              .foreachBatch(write))
+    return _finish(_trigger(writer, available_now, interval).start(), available_now)
+
+
 def read_landed(spark: SparkSession, out_dir: str) -> DataFrame:
     """The rows a landing or de-duplicating query has committed."""
     return spark.read.schema(SCHEMAS["ratings"]).parquet(os.path.join(out_dir, "table"))

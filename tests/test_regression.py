@@ -74,3 +74,24 @@ def test_mllib_traces(points):
     for t in traces.values():
         assert len(t.loss_history) >= 1 and t.iterations <= reg.DEFAULT_MAX_ITER
         assert t.loss_history[0] == pytest.approx(0.5, abs=1e-9) or t.iterations == 0
+
+
+def test_quadratic_fit_matches_polyfit(spark, points):
+    fits = {r.series: r for r in reg.quadratic_fit(points).collect()}
+    pdf = reg.fit_rows(points).toPandas()
+    for series, g in pdf.groupby("series"):
+        x, y = g["X"].to_numpy(), g["Y"].to_numpy()
+        if len(np.unique(x)) < 3:
+            assert fits[series].a2 is None
+            continue
+        a2, a1, a0 = np.polyfit(x, y, 2)
+        scale = max(1.0, abs(a0), abs(a1), abs(a2))
+        assert fits[series].a0 == pytest.approx(a0, rel=1e-6, abs=1e-8 * scale)
+        assert fits[series].a1 == pytest.approx(a1, rel=1e-6, abs=1e-8 * scale)
+        assert fits[series].a2 == pytest.approx(a2, rel=1e-6, abs=1e-8 * scale)
+        e = y - (a0 + a1 * x + a2 * x * x)
+        assert fits[series].r2 == pytest.approx(1 - np.sum(e * e) / np.sum((y - y.mean()) ** 2), rel=1e-6, abs=1e-9)
+    exact = spark.createDataFrame([("q", i, float(i), 1.0 + 2.0 * i - 0.5 * i * i) for i in range(6)],
+                                  "series string, row_no long, X double, Y double")
+    row = reg.quadratic_fit(exact).first()
+    assert (row.a0, row.a1, row.a2) == pytest.approx((1.0, 2.0, -0.5), abs=1e-9)
