@@ -5,6 +5,8 @@ import os
 import numpy as np
 import pytest
 
+import t_reference as student_t_reference
+
 from reelscope.functions import student_t
 from reelscope.operators import inference as ols
 from reelscope.sources.tables import read_table
@@ -17,11 +19,24 @@ def frames(spark, data_root):
     return points, {s: g for s, g in pdf.groupby("series")}
 
 
-def test_student_t_values():
-    q = student_t.quantile(np.array([0.975, 0.975, 0.975]), np.array([1.0, 10.0, 98.0]))
-    assert q == pytest.approx([12.706204736, 2.228138852, 1.984467455], rel=1e-8)
-    p = student_t.two_sided_p(np.array([2.228138852, 0.0]), np.array([10.0, 5.0]))
-    assert p == pytest.approx([0.05, 1.0], rel=1e-7)
+def test_student_t_values(spark):
+    rows = [(2.228138852, 10.0), (0.0, 5.0), (12.706204736, 1.0), (1.984467455, 98.0), (None, 5.0), (1.0, 0.0),
+            (30.0, 1538.0), (0.4, 13998.0), (-3.3, 3.0), (1.0, 2.0)]
+    df = spark.createDataFrame(rows, "t double, dof double")
+    out = student_t.with_quantile(student_t.with_two_sided_p(df, "t", "dof", "p"), 0.975, "dof", "q").collect()
+    by_row = {(r.t, r.dof): r for r in out}
+    assert by_row[(2.228138852, 10.0)].p == pytest.approx(0.05, rel=1e-8)
+    assert by_row[(0.0, 5.0)].p == 1.0
+    assert by_row[(12.706204736, 1.0)].q == pytest.approx(12.706204736, rel=1e-9)
+    assert by_row[(1.984467455, 98.0)].q == pytest.approx(1.984467455, rel=1e-9)
+    assert by_row[(None, 5.0)].p is None and by_row[(1.0, 0.0)].p is None and by_row[(1.0, 0.0)].q is None
+    for r in out:
+        if r.t is None or r.dof <= 0:
+            continue
+        expected_p = float(student_t_reference.two_sided_p(np.array([r.t]), np.array([r.dof]))[0])
+        expected_q = float(student_t_reference.quantile(np.array([0.975]), np.array([r.dof]))[0])
+        assert r.p == pytest.approx(expected_p, rel=1e-9, abs=1e-300)
+        assert r.q == pytest.approx(expected_q, rel=1e-9)
 
 
 def test_coefficients_match_lstsq(frames):
@@ -41,7 +56,7 @@ def test_coefficients_match_lstsq(frames):
             row = coefs[(series, term)]
             assert row.estimate == pytest.approx(beta[i], rel=1e-7, abs=1e-9)
             assert row.std_err == pytest.approx(np.sqrt(cov[i, i]), rel=1e-6)
-            q = student_t.quantile(0.975, len(x) - 2)
+            q = float(student_t_reference.quantile(np.array([0.975]), np.array([len(x) - 2.0]))[0])
             assert row.ci_low == pytest.approx(beta[i] - q * np.sqrt(cov[i, i]), rel=1e-6, abs=1e-9)
 
 
