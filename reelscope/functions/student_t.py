@@ -83,18 +83,21 @@ def _t_beta_parts(prefix: str, t: str, nu: str) -> dict[str, str]:
 
 
 def _continued_fraction_sql(prefix: str, steps: int = CONTINUED_FRACTION_STEPS) -> str:
-    """SQL of the Lentz evaluation over the parts ``aa``, ``bb``, ``xx``."""
+    """SQL of the Lentz evaluation over the parts ``aa``, ``bb``, ``xx``.
+
+    The 2 * ``steps`` partial numerators are computed once into an array,
+    then folded; each fold step only updates (c, d, h) from one coefficient.
+    """
     a, b, x = _c(prefix + "aa"), _c(prefix + "bb"), _c(prefix + "xx")
-    m = "CAST(m AS DOUBLE)"
+    m = "CAST((k + 1) DIV 2 AS DOUBLE)"
     even = f"({m} * ({b} - {m}) * {x} / (({a} - 1.0D + 2.0D * {m}) * ({a} + 2.0D * {m})))"
     odd = f"(-({a} + {m}) * ({a} + {b} + {m}) * {x} / (({a} + 2.0D * {m}) * ({a} + 1.0D + 2.0D * {m})))"
-    d1 = f"try_divide(1.0D, 1.0D + {even} * acc.d)"
-    c1 = f"(1.0D + try_divide({even}, acc.c))"
-    d2 = f"try_divide(1.0D, 1.0D + {odd} * {d1})"
-    c2 = f"(1.0D + try_divide({odd}, {c1}))"
+    numerators = f"transform(sequence(1, {2 * steps}), k -> CASE WHEN k % 2 = 1 THEN {even} ELSE {odd} END)"
     d0 = f"try_divide(1.0D, 1.0D - ({a} + {b}) * {x} / ({a} + 1.0D))"
-    return (f"aggregate(sequence(1, {steps}), named_struct('c', 1.0D, 'd', {d0}, 'h', {d0}), "
-            f"(acc, m) -> named_struct('c', {c2}, 'd', {d2}, 'h', acc.h * {d1} * {c1} * {d2} * {c2})).h")
+    d = "try_divide(1.0D, 1.0D + e * acc.d)"
+    c = "(1.0D + try_divide(e, acc.c))"
+    return (f"aggregate({numerators}, named_struct('c', 1.0D, 'd', {d0}, 'h', {d0}), "
+            f"(acc, e) -> named_struct('c', {c}, 'd', {d}, 'h', acc.h * {d} * {c})).h")
 
 
 def _beta_value_sql(prefix: str) -> str:
