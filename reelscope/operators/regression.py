@@ -168,17 +168,17 @@ def mllib_fit_traces(points: DataFrame, group: str = "series", x: str = "X", y:
     the loop and released afterwards.  At most ``MAX_MODEL_GROUPS`` groups.
     """
     from pyspark import StorageLevel
-    from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
+    from reelscope.operators.relational import assemble_features
+
     spark = points.sparkSession
     rows = fit_rows(points, x, y).select(group, x, y)
     names = [r[0] for r in rows.select(group).distinct().orderBy(group)
              .limit(MAX_MODEL_GROUPS + 1).collect()]
     if len(names) > MAX_MODEL_GROUPS:
         raise ValueError(f"more than {MAX_MODEL_GROUPS} groups to fit one by one")
-    assembled = VectorAssembler(inputCols=[x], outputCol="features").transform(rows) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    assembled = assemble_features(rows, [x]).persist(StorageLevel.MEMORY_AND_DISK)
     estimator = LinearRegression(featuresCol="features", labelCol=y, maxIter=max_iter,
                                  regParam=reg, elasticNetParam=l1_ratio)
     traces = []

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelscope.operators import aggregates as agg
 from reelscope.operators import catalog as cat
+from reelscope.operators import relational as rel
 from reelscope.operators import timeline as tl
 from reelscope.sources.tables import read_table
 
@@ -31,16 +32,12 @@ def genre_rating_stats(spark: SparkSession, base: str) -> DataFrame:
 
 def top_genres_by_avg(spark: SparkSession, base: str) -> DataFrame:
     """The three genres with the highest mean rating (NULL means last)."""
-    return (_genre_stats(spark, base)
-            .orderBy(F.col("avg_rating").desc_nulls_last(), F.col("genre").asc())
-            .limit(TOP_K))
+    return rel.top_k(_genre_stats(spark, base), "avg_rating", TOP_K, tie_break=("genre",))
 
 
 def top_genres_by_count(spark: SparkSession, base: str) -> DataFrame:
     """The three genres with the most ratings."""
-    return (_genre_stats(spark, base)
-            .orderBy(F.col("rating_cnt").desc(), F.col("genre").asc())
-            .limit(TOP_K))
+    return rel.top_k(_genre_stats(spark, base), "rating_cnt", TOP_K, tie_break=("genre",))
 
 
 def global_average_rating(spark: SparkSession, base: str) -> DataFrame:
@@ -55,16 +52,15 @@ def genres_above_global_average(spark: SparkSession, base: str) -> DataFrame:
     """
     ratings = read_table(spark, base, "ratings")
     stats = _genre_stats(spark, base)
-    above = stats.where(F.col("avg_rating") > agg.global_average_value(ratings))
+    above = rel.above_global_average(stats, ratings)
     return above.orderBy(F.col("rating_cnt").desc(), F.col("genre").asc())
 
 
 def genre_rating_rows(spark: SparkSession, base: str) -> DataFrame:
     """Each joined rating once per genre token of its movie."""
-    movies = read_table(spark, base, "movies").select("movieId", "genres")
+    movies = read_table(spark, base, "movies")
     ratings = read_table(spark, base, "ratings")
-    joined = ratings.join(movies, "movieId", "inner")
-    return cat.explode_genres(joined).select("userId", "movieId", "rating", "timestamp", "genre")
+    return rel.join_label_ratings(movies, ratings).select("userId", "movieId", "rating", "timestamp", "genre")
 
 
 def genre_monthly_counts(spark: SparkSession, base: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelscope.operators import aggregates as agg
 from reelscope.operators import catalog as cat
 from reelscope.operators import histogram as hist
+from reelscope.operators import relational as rel
 from reelscope.operators import timeline as tl
 from reelscope.sources.tables import read_table
 
@@ -27,7 +28,7 @@ def _title_stats(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _most_rated_first(df: DataFrame, key: str) -> DataFrame:
-    return df.orderBy(F.col("rating_cnt").desc(), F.col(key).asc_nulls_first())
+    return rel.sort_rows(df, F.col("rating_cnt").desc(), F.col(key).asc_nulls_first())
 
 
 def title_rating_stats(spark: SparkSession, base: str) -> DataFrame:
@@ -55,33 +56,31 @@ def movie_rating_stats(spark: SparkSession, base: str) -> DataFrame:
 
 def top_rated_titles(spark: SparkSession, base: str) -> DataFrame:
     """Titles with a mean rating of at least 4.5, no count bound."""
-    stats = _title_stats(spark, base).where(F.col("avg_rating") >= TOP_RATED_MIN_AVG)
+    stats = rel.filter_by_average(_title_stats(spark, base), TOP_RATED_MIN_AVG)
     return _most_rated_first(stats, "title")
 
 
 def popular_titles(spark: SparkSession, base: str) -> DataFrame:
     """Titles with a mean of at least 3.5 and strictly more than 20 ratings."""
-    stats = _title_stats(spark, base).where(
-        (F.col("avg_rating") >= POPULAR_MIN_AVG) & (F.col("rating_cnt") > POPULAR_COUNT_ABOVE))
+    stats = rel.filter_popular(_title_stats(spark, base), POPULAR_MIN_AVG, POPULAR_COUNT_ABOVE)
     return _most_rated_first(stats, "title")
 
 
 def histogram_avg_rating(spark: SparkSession, base: str) -> DataFrame:
     """50-bin histogram of the mean rating per cleaned title."""
-    stats = _title_stats(spark, base).where(F.col("rating_cnt") >= 0)
+    stats = rel.filter_by_count(_title_stats(spark, base), 0)
     return hist.histogram(stats, "avg_rating", HISTOGRAM_BINS)
 
 
 def histogram_top_rated_counts(spark: SparkSession, base: str) -> DataFrame:
     """50-bin histogram of rating counts of titles with mean >= 4.5."""
-    stats = _title_stats(spark, base).where(F.col("avg_rating") >= TOP_RATED_MIN_AVG)
+    stats = rel.filter_by_average(_title_stats(spark, base), TOP_RATED_MIN_AVG)
     return hist.histogram(stats, "rating_cnt", HISTOGRAM_BINS)
 
 
 def histogram_popular_counts(spark: SparkSession, base: str) -> DataFrame:
     """50-bin histogram of rating counts of titles with mean >= 3.5 and > 20 ratings."""
-    stats = _title_stats(spark, base).where(
-        (F.col("avg_rating") >= POPULAR_MIN_AVG) & (F.col("rating_cnt") > POPULAR_COUNT_ABOVE))
+    stats = rel.filter_popular(_title_stats(spark, base), POPULAR_MIN_AVG, POPULAR_COUNT_ABOVE)
     return hist.histogram(stats, "rating_cnt", HISTOGRAM_BINS)
 
 
@@ -89,8 +88,7 @@ def movie_rating_rows(spark: SparkSession, base: str) -> DataFrame:
     """Every rating of a known movie with the movie's cleaned title, year and genres."""
     movies = cat.clean_titles(read_table(spark, base, "movies"))
     ratings = read_table(spark, base, "ratings")
-    return (movies.select("movieId", "title", "year", "genres")
-            .join(ratings, "movieId", "inner")
+    return (rel.join_item_ratings(movies.select("movieId", "title", "year", "genres"), ratings)
             .select("movieId", "title", "year", "genres", "userId", "rating", "timestamp"))
 
 
@@ -110,27 +108,25 @@ def _lags(spark: SparkSession, base: str, fraction: float | None = None) -> Data
 
 def release_lag_counts(spark: SparkSession, base: str) -> DataFrame:
     """Ratings per release-to-rating lag, without unknown lags and lag -1."""
-    lags = _lags(spark, base)
-    kept = lags.where(F.col("release_to_rating_year").isNotNull() & (F.col("release_to_rating_year") != -1))
+    kept = rel.filter_lag(_lags(spark, base), exclude=(-1,))
     return kept.orderBy("release_to_rating_year")
 
 
 def release_lag_weighted_histogram(spark: SparkSession, base: str) -> DataFrame:
     """50-bin histogram of the lags of release_lag_counts weighted by their counts."""
-    lags = _lags(spark, base)
-    kept = lags.where(F.col("release_to_rating_year").isNotNull() & (F.col("release_to_rating_year") != -1))
+    kept = rel.filter_lag(_lags(spark, base), exclude=(-1,))
     return hist.weighted_histogram(kept, "release_to_rating_year", "count", HISTOGRAM_BINS)
 
 
 def release_lag_histogram(spark: SparkSession, base: str) -> DataFrame:
     """Exact 50-bin histogram of non-negative lags over every joined rating."""
-    lags = _lags(spark, base).where(F.col("release_to_rating_year") >= 0)
+    lags = rel.filter_lag(_lags(spark, base), exclude=(), minimum=0)
     return hist.weighted_histogram(lags, "release_to_rating_year", "count", HISTOGRAM_BINS)
 
 
 def release_lag_sampled_histogram(spark: SparkSession, base: str) -> DataFrame:
     """50-bin histogram of non-negative lags over a seeded 10% Bernoulli sample."""
-    lags = _lags(spark, base, SAMPLE_FRACTION).where(F.col("release_to_rating_year") >= 0)
+    lags = rel.filter_lag(_lags(spark, base, SAMPLE_FRACTION), exclude=(), minimum=0)
     return hist.weighted_histogram(lags, "release_to_rating_year", "count", HISTOGRAM_BINS)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.operators import aggregates as agg
+from reelscope.operators import relational as rel
 from reelscope.operators import timeline as tl
 from reelscope.sources.tables import read_table, sql_over_views
 
@@ -36,7 +37,7 @@ GROUP BY email
 def users_first_rows(spark: SparkSession, base: str) -> DataFrame:
     """The user load job: the 20 accounts with the smallest userId, as stored."""
     users = read_table(spark, base, "users")
-    return users.orderBy("userId").limit(FIRST_ROWS)
+    return rel.first_rows(users, FIRST_ROWS, order_by=("userId",))
 
 
 def _user_stats(spark: SparkSession, base: str) -> DataFrame:
@@ -53,14 +54,14 @@ def user_rating_stats(spark: SparkSession, base: str) -> DataFrame:
 
 def top_users_by_rating_count(spark: SparkSession, base: str) -> DataFrame:
     """The 20 account emails with the most ratings."""
-    return _user_stats(spark, base).limit(TOP_USERS)
+    return rel.first_rows(_user_stats(spark, base), TOP_USERS)
 
 
 def user_rating_rows(spark: SparkSession, base: str) -> DataFrame:
     """Every rating of a known account with the account's names and email."""
     users = read_table(spark, base, "users")
     ratings = read_table(spark, base, "ratings")
-    return users.join(ratings, "userId", "inner").select(
+    return rel.join_user_ratings(users, ratings).select(
         "userId", "foreName", "surName", "email", "movieId", "rating", "timestamp")
 
 
