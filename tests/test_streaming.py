@@ -37,3 +37,22 @@ def test_ingest_and_counts_resume(spark, scratch):
     assert counts == [(1997, 11, 1), (1999, 12, 3), (2000, 1, 2)]
     distinct = rs.read_landed(spark, dedup_dir).collect()
     assert len(distinct) == 4
+
+
+def test_stream_jobs_rerun_to_the_same_tables(spark, data_root, scratch):
+    from reelscope.plans import streams
+
+    base = os.path.join(data_root, "sf0.001")
+    ratings = spark.read.parquet(os.path.join(base, "ratings.parquet"))
+    for job, expected in [(streams.ratings_stream_ingest, ratings.count()),
+                          (streams.ratings_stream_dedup, ratings.distinct().count())]:
+        out_dir = os.path.join(scratch, job.__name__)
+        assert job(spark, base, out_dir=out_dir).count() == expected
+        # A second run resumes from the checkpoint, finds no new input and adds nothing.
+        assert job(spark, base, out_dir=out_dir).count() == expected
+    for job in (streams.streaming_monthly_rating_counts, streams.streaming_title_rating_stats,
+                streams.streaming_genre_monthly_counts):
+        out_dir = os.path.join(scratch, job.__name__)
+        first = sorted((tuple(r) for r in job(spark, base, out_dir=out_dir).collect()), key=str)
+        again = sorted((tuple(r) for r in job(spark, base, out_dir=out_dir).collect()), key=str)
+        assert first == again and first
