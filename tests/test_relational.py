@@ -55,3 +55,12 @@ def test_joins_keep_repeats_and_drop_orphans(spark):
                                     "userId long, movieId long, rating double, timestamp long")
     rows = sorted(r.genre for r in rel.join_label_ratings(items, ratings).collect())
     assert rows == ["", "A", "A"]
+
+
+def test_concat_sorted_by_key(spark):
+    from reelscope.operators.aggregates import concat_sorted_by_key
+
+    df = spark.createDataFrame([("u1", "b"), ("u1", "a"), ("u1", "b"), ("u2", None), ("u3", ""), ("u3", "Z"),
+                                ("u3", "a"), (None, "x")], "email string, tag string")
+    got = {r.email: r.tags for r in concat_sorted_by_key(df, "email", "tag", "tags").collect()}
+    assert got == {"u1": "a b b", "u2": "", "u3": " Z a", None: "x"}
