@@ -98,3 +98,28 @@ def movie_tag_counts(spark: SparkSession, base: str) -> DataFrame:
         F.sum("_n").cast("long").alias("tag_cnt"),
         F.count("userId").alias("user_cnt"))
     return counted.orderBy(F.col("tag_cnt").desc(), F.col("movieId").asc())
+
+
+def user_rating_deviation(spark: SparkSession, base: str) -> DataFrame:
+    """Each user's mean rating against the mean rating of the movies they rated.
+
+    ``movie_mean`` averages, over the user's non-NULL ratings, the rated
+    movie's mean over all its non-NULL ratings; ``deviation`` is
+    ``avg_rating - movie_mean``, negative for harsh raters and positive for
+    generous ones.  Ratings are reduced per (user, movie) and per movie before
+    the join, so a popular movie adds one row per distinct rater, not per rating.
+    """
+    ratings = read_table(spark, base, "ratings").select("userId", "movieId", "rating")
+    per_movie = agg.rating_partials(ratings, ["movieId"]).select(
+        "movieId", F.try_divide(F.col("_sum"), F.col("_cnt")).alias("_movie_mean"))
+    per_pair = agg.rating_partials(ratings, ["userId", "movieId"])
+    joined = per_pair.join(per_movie, "movieId", "inner")
+    per_user = joined.groupBy("userId").agg(
+        F.sum("_sum").alias("_sum"),
+        F.sum("_cnt").alias("_cnt"),
+        F.sum(F.when(F.col("_cnt") > 0, F.col("_cnt") * F.col("_movie_mean"))).alias("_mm"))
+    avg_rating = F.try_divide(F.col("_sum"), F.col("_cnt"))
+    movie_mean = F.try_divide(F.col("_mm"), F.col("_cnt"))
+    return per_user.select(
+        "userId", avg_rating.alias("avg_rating"), movie_mean.alias("movie_mean"),
+        (avg_rating - movie_mean).alias("deviation"), F.col("_cnt").cast("long").alias("rating_cnt"))
