@@ -15,6 +15,8 @@ back to the rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +29,9 @@ SWEEP_REGS = (0.3, 10.0, 20.0, 50.0, 100.0)
 # Prediction grid: number of points and the share trimmed from each end.
 GRID_POINTS = 100
 GRID_SHRINK = 0.05
-# Most groups fitted one at a time with MLlib in one call.
+# Most groups fitted with MLlib in one call, and how many fits run at once.
 MAX_MODEL_GROUPS = 10000
+CONCURRENT_FITS = 4
 
 
 def fit_rows(points: DataFrame, x: str = "X", y: str = "Y") -> DataFrame:
@@ -162,10 +165,11 @@ def mllib_fit_traces(points: DataFrame, group: str = "series", x: str = "X", y:
                      max_iter: int = DEFAULT_MAX_ITER) -> DataFrame:
     """Fit each group with MLlib and report the solver's trace.
 
-    Returns ``group, iterations, loss_history, slope, intercept``.  Groups are
-    few (point sets), so they are fitted one after another, each fit one
-    distributed pass over its own rows; the fit rows are persisted during
-    the loop and released afterwards.  At most ``MAX_MODEL_GROUPS`` groups.
+    Returns ``group, iterations, loss_history, slope, intercept``.  Each fit
+    is one distributed pass over its group's rows; the fits are submitted as
+    concurrent Spark jobs from a small thread pool, and the fit rows are
+    persisted while they run and released afterwards.  At most
+    ``MAX_MODEL_GROUPS`` groups.
     """
     from pyspark import StorageLevel
     from pyspark.ml.regression import LinearRegression
@@ -181,14 +185,15 @@ def mllib_fit_traces(points: DataFrame, group: str = "series", x: str = "X", y:
     assembled = assemble_features(rows, [x]).persist(StorageLevel.MEMORY_AND_DISK)
     estimator = LinearRegression(featuresCol="features", labelCol=y, maxIter=max_iter,
                                  regParam=reg, elasticNetParam=l1_ratio)
-    traces = []
+    def fit(name):
+        model = estimator.fit(assembled.where(F.col(group) == name))
+        summary = model.summary
+        return (name, int(summary.totalIterations), [float(v) for v in summary.objectiveHistory],
+                float(model.coefficients[0]), float(model.intercept))
+
     try:
-        for name in names:
-            model = estimator.fit(assembled.where(F.col(group) == name))
-            summary = model.summary
-            traces.append((name, int(summary.totalIterations),
-                           [float(v) for v in summary.objectiveHistory],
-                           float(model.coefficients[0]), float(model.intercept)))
+        with ThreadPoolExecutor(max_workers=max(1, min(CONCURRENT_FITS, len(names)))) as pool:
+            traces = list(pool.map(fit, names))
     finally:
         assembled.unpersist()
     schema = f"{group} STRING, iterations INT, loss_history ARRAY<DOUBLE>, slope DOUBLE, intercept DOUBLE"
