@@ -26,3 +26,37 @@ def test_ratings_reduced_before_join_and_pruned(spark, data_root):
     assert join_at >= 0 and "Aggregate [movieId" in text[join_at:]
     physical = _plan(df)
     assert "ReadSchema: struct<movieId:bigint,rating:double>" in physical
+
+
+LAZY_JOBS = [
+    "title_rating_stats", "movie_rating_stats", "popular_titles", "movie_rating_rows", "release_lag_rows",
+    "release_lag_counts", "approx_title_rating_median", "title_rating_trend", "genre_rating_stats",
+    "top_genres_by_avg", "genres_above_global_average", "genre_rating_rows", "genre_monthly_counts",
+    "user_genre_stats", "genre_share_by_month", "user_rating_stats", "user_tag_strings", "tag_frequencies",
+    "movie_tag_counts", "user_rating_deviation", "rating_epoch_parts", "monthly_rating_counts",
+    "monthly_distinct_raters", "approx_monthly_distinct_raters", "ratings_dedup", "ratings_reference_check",
+    "xy_elastic_net_fit", "xy_fit_metrics", "xy_regularization_sweep", "xy_prediction_curve",
+    "xy_compare_to_truth", "xy_quadratic_fit", "xy_ols_coefficients", "xy_ols_fit_statistics",
+    "xy_residual_normality", "xy_durbin_watson", "xy_condition_number", "xy_ols_summary",
+]
+
+
+def test_no_job_evaluates_python(spark, data_root):
+    from jobs import all_jobs
+
+    base = os.path.join(data_root, "sf0.001")
+    jobs = all_jobs()
+    for name in LAZY_JOBS:
+        plan = _plan(jobs[name](spark, base))
+        assert "EvalPython" not in plan and "PythonUDF" not in plan, name
+
+
+def test_ratings_reduced_before_every_catalog_join(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    cases = [(genres.genre_rating_stats(spark, base), "movieId"),
+             (users.user_rating_stats(spark, base), "userId"),
+             (titles.release_lag_counts(spark, base), "movieId")]
+    for df, key in cases:
+        text = df._jdf.queryExecution().optimizedPlan().toString()
+        join_at = text.find("Join Inner")
+        assert join_at >= 0 and f"Aggregate [{key}" in text[join_at:], key
