@@ -81,3 +81,28 @@ def test_histogram_matches_edge_rule(spark, values):
     assert [r["count"] for r in rows] == counts
     assert [r.lo for r in rows] == edges[:-1]
     assert [r.hi for r in rows] == edges[1:]
+
+
+RATING_ROWS = st.lists(st.tuples(st.integers(1, 3), st.integers(1, 3),
+                                 st.one_of(st.none(), st.sampled_from([0.5, 1.0, 3.5, 5.0, 10.0])),
+                                 st.integers(0, 4)), min_size=1, max_size=60)
+
+
+def _latest_by_rule(rows):
+    out = {}
+    for user, movie in {(u, m) for u, m, _r, _t in rows}:
+        mine = [(r, t) for u, m, r, t in rows if (u, m) == (user, movie)]
+        newest = max(t for _r, t in mine)
+        values = [r for r, t in mine if t == newest and r is not None]
+        out[(user, movie)] = (max(values) if values else None, newest)
+    return out
+
+
+@SETTINGS
+@given(RATING_ROWS)
+def test_latest_rating_rule_matches_brute_force(spark, rows):
+    from reelscope.operators.quality import latest_per_pair
+
+    df = spark.createDataFrame(rows, "userId long, movieId long, rating double, timestamp long")
+    got = {(r.userId, r.movieId): (r.rating, r.timestamp) for r in latest_per_pair(df).collect()}
+    assert got == _latest_by_rule(rows)
