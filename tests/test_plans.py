@@ -60,3 +60,15 @@ def test_ratings_reduced_before_every_catalog_join(spark, data_root):
         text = df._jdf.queryExecution().optimizedPlan().toString()
         join_at = text.find("Join Inner")
         assert join_at >= 0 and f"Aggregate [{key}" in text[join_at:], key
+
+
+def test_windows_are_partitioned(spark, data_root):
+    import re
+
+    from reelscope.plans import inference
+
+    base = os.path.join(data_root, "sf0.001")
+    for df in (inference.xy_durbin_watson(spark, base), inference.xy_ols_summary(spark, base)):
+        plan = _plan(df)
+        windows = re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan)
+        assert windows and all(spec.strip() for spec in windows)
