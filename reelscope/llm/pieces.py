@@ -9,19 +9,18 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Texts sampled together, and the most units whose lattices a task remembers.
 TEXTS = 256
-REMEMBERED = 150_000
+REMEMBERED = 80_000
 
 # A unit is a run of spaces and the characters up to the next space or line end.
 # No piece of a SentencePiece vocabulary reaches from one unit into the next.
 UNIT = re.compile(rb" *[^ \n]+|\n| +")
 
-SEGMENTED = "pieces array<int>, lossless boolean"
-
 
 class PieceLattice:
     """All segmentations of a text into vocabulary pieces, weighted by the pieces' ranks.
@@ -168,26 +167,6 @@ def piece_lattice(path: str, sharpness: float) -> PieceLattice:
     return PieceLattice(path, sharpness)
 
 
-def sampled_pieces(text: Column, key: Column, model: str, sharpness: float) -> Column:
-    """A struct of the sampled piece ids of ``text`` and whether they decode to it exactly.
-
-    The sample depends on the text and on ``key`` (a long), not on the
-    partition or batch of the row.  Null texts count as empty and null keys as
-    zero.  An empty text is one space piece.
-    """
-
-    @F.pandas_udf(SEGMENTED)
-    def segment(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        lattice = piece_lattice(model, sharpness)
-        for texts, keys in batches:
-            texts, keys, found = texts.tolist(), keys.to_numpy(np.int64), []
-            for i in range(0, len(texts), TEXTS):
-                found += lattice.sample(texts[i:i + TEXTS], keys[i:i + TEXTS])
-            yield pd.DataFrame({"pieces": found, "lossless": [lattice.decode(ids) == text for ids, text in zip(found, texts)]})
-
-    return segment(F.coalesce(text, F.lit("")), F.coalesce(key.cast("long"), F.lit(0)))
-
-
 def decoded_text(pieces: Column, model: str) -> Column:
     """The text of an array of piece ids, null for null."""
 
@@ -201,9 +180,29 @@ def decoded_text(pieces: Column, model: str) -> Column:
 
 
 def segment_documents(docs: DataFrame, model: str, sharpness: float = 1.0) -> DataFrame:
-    """``doc_id, pieces, n_pieces, lossless`` for every row of ``docs``; ``doc_id`` seeds the sample.
-
-    Repeated rows get equal segmentations.  Other columns are ignored.
+    """``doc_id, pieces, n_pieces, lossless`` for every row of ``docs``.
+
+    ``pieces`` is one sampled segmentation of the whole text and ``lossless``
+    tells whether it decodes to exactly that text.  The sample depends on the
+    text and on ``doc_id``, not on the partition or batch of the row, so
+    repeated rows get equal segmentations.  Null texts count as empty, and an
+    empty text is one space piece.  Rows with a null ``doc_id`` are sampled as
+    if it were zero.  Other columns are ignored.
     """
-    return (docs.select("doc_id", sampled_pieces(F.col("text"), F.col("doc_id"), model, sharpness).alias("s"))
-            .select("doc_id", "s.pieces", F.size("s.pieces").alias("n_pieces"), "s.lossless"))
+
+    def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lattice = piece_lattice(model, sharpness)
+        for batch in batches:
+            for start in range(0, batch.num_rows, TEXTS):
+                rows = batch.slice(start, TEXTS)
+                texts = rows.column("text").to_pylist()
+                found = lattice.sample(texts, rows.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False))
+                yield pa.record_batch({
+                    "doc_id": rows.column("doc_id"),
+                    "pieces": pa.array(found, pa.list_(pa.int32())),
+                    "n_pieces": pa.array([len(ids) for ids in found], pa.int32()),
+                    "lossless": pa.array([lattice.decode(ids) == text for ids, text in zip(found, texts)]),
+                })
+
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+            .mapInArrow(segment, "doc_id long, pieces array<int>, n_pieces int, lossless boolean"))

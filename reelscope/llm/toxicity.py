@@ -23,7 +23,7 @@ SHRINKAGE = 2.6
 WORD_COST = 0.5
 
 # Words whose scores a task remembers.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 
 # ASCII letters and digits in lower case, other ASCII characters as spaces.
 WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
@@ -183,19 +183,19 @@ def fit_logistic(evidence: np.ndarray, toxic: np.ndarray, rows: np.ndarray) -> t
 def fit(docs: DataFrame, labels: DataFrame, sample: int = 50_000) -> ToxicityModel:
     """Learn from at most ``sample`` labelled rows of ``docs``.
 
-    Half of them give the words' log-odds, the other half the curve from
+    Four fifths of them give the words' log-odds, the rest the curve from
     evidence to probability, so that the curve is not fitted to words seen in
     the very same texts.  Only bucket counts and binned evidence reach the
     driver.  Without labels, every text scores one half.
     """
     chosen = F.broadcast(labelled_sample(labels, sample))
     examples = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("labelled_id"))
-    half = F.pmod(F.xxhash64(F.lit("half"), "doc_id"), F.lit(2))
-    counts = count_features(examples.where(half == 0))
+    part = F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(5))
+    counts = count_features(examples.where(part > 0))
     weights = log_odds(counts)
     shares = counts[0] / max(1.0, counts[0].sum())
     model = ToxicityModel(weights, chance_decay(weights - WORD_COST, shares), 1.0)
-    binned = (with_evidence(examples.where(half == 1), model)
+    binned = (with_evidence(examples.where(part == 0), model)
               .groupBy(F.least(F.round(F.col("scored.evidence") * 2) / 2, F.lit(100.0)).alias("evidence"), (F.col("toxic") > 0).cast("int").alias("toxic"))
               .count().toPandas())
     if len(binned):
