@@ -33,7 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("base", nargs="?", help="folder holding the tables as <name>.parquet")
     parser.add_argument("--rows", type=int, default=20, help="rows to print")
     parser.add_argument("--output", help="write the result as Parquet to this new folder")
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", help="default: the one of spark-submit, else local")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     registry = jobs()

@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 
 from reelscope.functions import labels, titles
 
-# Upper bound on the number of genre flag columns; the vocabulary decides the
-# output schema, so it is collected to the driver and must stay small.
-MAX_FLAG_COLUMNS = 1000
-
 
 def split_title_year(movies: DataFrame, col: str = "title") -> DataFrame:
     """Strict split: ``title`` and ``year`` are '' unless the title ends in '(YYYY)'."""
@@ -71,12 +67,9 @@ def genre_flags(df: DataFrame, vocabulary: list[str], col: str = "genre",
 
     A NULL array gives NULL flags.  Excluded labels get no column; labels
     whose name would clash with another column are renamed as in
-    ``flag_column_names``.  The vocabulary fixes the schema, so its size is
-    capped at ``MAX_FLAG_COLUMNS``.
+    ``flag_column_names``.  The vocabulary fixes the schema.
     """
     wanted = sorted({v for v in vocabulary if v is not None and v not in exclude})
-    if len(wanted) > MAX_FLAG_COLUMNS:
-        raise ValueError(f"{len(wanted)} genre labels exceed the limit of {MAX_FLAG_COLUMNS} flag columns")
     kept = [c for c in df.columns if c != col]
     names = flag_column_names(wanted, kept)
     flags = [F.array_contains(F.col(col), F.lit(label)).alias(names[label]) for label in wanted]
@@ -84,29 +77,20 @@ def genre_flags(df: DataFrame, vocabulary: list[str], col: str = "genre",
 
 
 def genre_vocabulary(movies: DataFrame, col: str = "genres") -> list[str]:
-    """Collect the label vocabulary, refusing more than ``MAX_FLAG_COLUMNS`` labels.
-
-    At most ``MAX_FLAG_COLUMNS + 1`` labels reach the driver.
-    """
-    rows = distinct_genres(movies, col).limit(MAX_FLAG_COLUMNS + 1).collect()
-    if len(rows) > MAX_FLAG_COLUMNS:
-        raise ValueError(f"more than {MAX_FLAG_COLUMNS} genre labels; too many flag columns")
-    return [r["genre"] for r in rows]
+    """The distinct labels of the catalog, which become column names."""
+    return [r["genre"] for r in distinct_genres(movies, col).collect()]
 
 
 def stamp_run_time(df: DataFrame, as_of: _dt.datetime | None = None) -> DataFrame:
     """Add ``run_year``, ``run_month``, ``run_day`` and ``run_hour`` in UTC.
 
-    ``as_of`` defaults to the job's start, one value for every row
-    (``current_timestamp`` is folded to a constant per query).
+    ``as_of`` defaults to the moment of this call, so every row and every
+    later action on the result carries the job's start.
     """
-    if as_of is None:
-        instant = F.current_timestamp()
-        utc = F.to_utc_timestamp(instant, F.current_timezone())
-    else:
-        if as_of.tzinfo is not None:
-            as_of = as_of.astimezone(_dt.timezone.utc).replace(tzinfo=None)
-        utc = F.lit(as_of).cast("timestamp_ntz")
+    as_of = as_of or _dt.datetime.now(_dt.timezone.utc)
+    if as_of.tzinfo is not None:
+        as_of = as_of.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+    utc = F.lit(as_of).cast("timestamp_ntz")
     return df.withColumns({
         "run_year": F.year(utc),
         "run_month": F.month(utc),

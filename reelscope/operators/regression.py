@@ -29,8 +29,7 @@ SWEEP_REGS = (0.3, 10.0, 20.0, 50.0, 100.0)
 # Prediction grid: number of points and the share trimmed from each end.
 GRID_POINTS = 100
 GRID_SHRINK = 0.05
-# Most groups fitted with MLlib in one call, and how many fits run at once.
-MAX_MODEL_GROUPS = 10000
+# How many MLlib fits run at once.
 CONCURRENT_FITS = 4
 
 
@@ -168,8 +167,7 @@ def mllib_fit_traces(points: DataFrame, group: str = "series", x: str = "X", y:
     Returns ``group, iterations, loss_history, slope, intercept``.  Each fit
     is one distributed pass over its group's rows; the fits are submitted as
     concurrent Spark jobs from a small thread pool, and the fit rows are
-    persisted while they run and released afterwards.  At most
-    ``MAX_MODEL_GROUPS`` groups.
+    persisted while they run and released afterwards.
     """
     from pyspark import StorageLevel
     from pyspark.ml.regression import LinearRegression
@@ -178,10 +176,7 @@ def mllib_fit_traces(points: DataFrame, group: str = "series", x: str = "X", y:
 
     spark = points.sparkSession
     rows = fit_rows(points, x, y).select(group, x, y)
-    names = [r[0] for r in rows.select(group).distinct().orderBy(group)
-             .limit(MAX_MODEL_GROUPS + 1).collect()]
-    if len(names) > MAX_MODEL_GROUPS:
-        raise ValueError(f"more than {MAX_MODEL_GROUPS} groups to fit one by one")
+    names = [r[0] for r in rows.select(group).distinct().orderBy(group).collect()]
     assembled = assemble_features(rows, [x]).persist(StorageLevel.MEMORY_AND_DISK)
     estimator = LinearRegression(featuresCol="features", labelCol=y, maxIter=max_iter,
                                  regParam=reg, elasticNetParam=l1_ratio)

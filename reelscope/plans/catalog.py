@@ -41,14 +41,14 @@ def distinct_genres(spark: SparkSession, base: str) -> DataFrame:
     return ops.distinct_genres(read_table(spark, base, "movies")).orderBy("genre")
 
 
-def movie_genre_flags(spark: SparkSession, base: str) -> DataFrame:
+def movie_genre_flags(spark: SparkSession, base: str, vocabulary: list[str] | None = None) -> DataFrame:
     """The catalog load job: strict title/year split and one boolean column per genre.
 
-    The genre vocabulary is gathered first (a bounded list), because it
-    decides the output columns; '(no genres listed)' gets no column.
+    ``vocabulary`` names the labels that get a column; without it, the
+    catalog's distinct labels are gathered first. '(no genres listed)' gets no column.
     """
     movies = read_table(spark, base, "movies")
-    vocabulary = ops.genre_vocabulary(movies)
+    vocabulary = ops.genre_vocabulary(movies) if vocabulary is None else vocabulary
     split = ops.genre_lists(ops.split_title_year(movies))
     return ops.genre_flags(split.select("movieId", "title", "year", "genre"), vocabulary,
                            exclude=(labels.NO_GENRES_LABEL,))

@@ -46,4 +46,4 @@ def ratings_reference_check(spark: SparkSession, base: str) -> DataFrame:
 
 def ratings_sample(spark: SparkSession, base: str) -> DataFrame:
     """A seeded 10% Bernoulli sample of the ratings rows."""
-    return q.bernoulli_sample(read_table(spark, base, "ratings"), SAMPLE_FRACTION, SAMPLE_SEED)
+    return q.sample_file_rows(read_table(spark, base, "ratings"), SAMPLE_FRACTION, SAMPLE_SEED)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelscope.operators import quality
 from reelscope.operators import aggregates as agg
 from reelscope.operators import catalog as cat
 from reelscope.operators import histogram as hist
@@ -102,7 +103,7 @@ def _lags(spark: SparkSession, base: str, fraction: float | None = None) -> Data
     if fraction is not None:
         # Each movie has one row, so sampling ratings before the join samples
         # joined rows with the same probability and independence.
-        ratings = ratings.sample(withReplacement=False, fraction=fraction, seed=SAMPLE_SEED)
+        ratings = quality.sample_file_rows(ratings, fraction, SAMPLE_SEED)
     return tl.lag_counts(read_table(spark, base, "movies"), ratings)
 
 

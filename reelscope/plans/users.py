@@ -12,15 +12,11 @@ from reelscope.sources.tables import read_table, sql_over_views
 
 FIRST_ROWS = 20
 TOP_USERS = 20
+SALTS = 32
 
-# The tag job's SQL: pairs of (email, tag), then each email's non-NULL tags
-# sorted by code point and joined by single spaces.  Tags are counted per
-# (email, tag) first so a busy account carries each distinct tag once.
-USER_TAG_PAIRS_SQL = """
-SELECT users.email AS email, tags.tag AS tag
-FROM users JOIN tags ON users.userId = tags.userId
-"""
-
+# The tag job's SQL: each email's non-NULL tags, sorted by code point and
+# joined by single spaces.  Tags are counted per (email, tag) first so a busy
+# account carries each distinct tag once.
 USER_TAG_STRINGS_SQL = """
 WITH counted AS (
   SELECT email, tag, count(tag) AS n FROM ut GROUP BY email, tag
@@ -67,9 +63,7 @@ def user_rating_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def user_tag_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Every tag of a known account paired with the account's email."""
-    return sql_over_views(spark, USER_TAG_PAIRS_SQL,
-                          users=read_table(spark, base, "users"),
-                          tags=read_table(spark, base, "tags"))
+    return rel.join_user_tags(read_table(spark, base, "users"), read_table(spark, base, "tags"))
 
 
 def user_tag_strings(spark: SparkSession, base: str) -> DataFrame:
@@ -113,7 +107,9 @@ def user_rating_deviation(spark: SparkSession, base: str) -> DataFrame:
     per_movie = agg.rating_partials(ratings, ["movieId"]).select(
         "movieId", F.try_divide(F.col("_sum"), F.col("_cnt")).alias("_movie_mean"))
     per_pair = agg.rating_partials(ratings, ["userId", "movieId"])
-    joined = per_pair.join(per_movie, "movieId", "inner")
+    # A popular movie's raters are spread over SALTS tasks, and its mean is sent to each.
+    spread = per_movie.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    joined = per_pair.withColumn("_salt", F.pmod("userId", F.lit(SALTS)).cast("int")).join(spread, ["movieId", "_salt"])
     per_user = joined.groupBy("userId").agg(
         F.sum("_sum").alias("_sum"),
         F.sum("_cnt").alias("_cnt"),

@@ -12,9 +12,8 @@ counted twice.
   as version ``batch_id + 1`` of a versioned table (a replayed batch
   rewrites its own version).  Their state is one row per month or per
   movie, so no watermark is needed and late rows are always counted.
-* De-duplication keeps state only for repeats arriving within a bounded
-  window of arrival (processing) time, so state does not grow with the
-  whole history.
+* De-duplication keeps no state.  Each batch is compared with the rows landed
+  before it, of which it reads only the months that the batch touches.
 """
 
 from __future__ import annotations
@@ -32,22 +31,26 @@ from reelscope.sources import versioned
 from reelscope.sources.tables import SCHEMAS
 
 RATING_COLUMNS = ["userId", "movieId", "rating", "timestamp"]
-# How long (in arrival time) a row is remembered to drop later repeats.
-DEDUP_ARRIVAL_WINDOW = "25 hours"
+# Input read per micro-batch, and the age beyond which the file source would
+# skip a file: by default a week behind the newest one, here never.
+BATCH_BYTES = 1 << 30
+OLDEST_FILE = "36500d"
 
 
-def read_ratings_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
+def read_ratings_stream(spark: SparkSession, source: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A stream of ratings rows from Parquet files at ``source``.
 
     ``source`` is a landing folder or a single Parquet dataset; files are
-    taken oldest first, ``files_per_trigger`` per micro-batch.
+    taken oldest first, about ``batch_bytes`` per micro-batch, whatever their
+    modification time.
     """
     parent, name = os.path.split(source.rstrip("/"))
     # A one-file glob lets the file source watch a single dataset path.
     pattern = f"{parent}/{name[:-1]}[{name[-1]}]"
     return (spark.readStream.schema(SCHEMAS["ratings"])
             .option("basePath", parent)
-            .option("maxFilesPerTrigger", files_per_trigger)
+            .option("maxBytesPerTrigger", batch_bytes)
+            .option("maxFileAge", OLDEST_FILE)
             .parquet(pattern))
 
 
@@ -71,18 +74,30 @@ def start_ingest(stream: DataFrame, out_dir: str, available_now: bool = True,
 
 
 def start_dedup(stream: DataFrame, out_dir: str, available_now: bool = True,
-                interval: str = "1 minute", window: str = DEDUP_ARRIVAL_WINDOW) -> StreamingQuery:
-    """Append each distinct row once to ``out_dir/table``.
+                interval: str = "1 minute") -> StreamingQuery:
+    """Land each distinct row once, however late a repeat arrives.
 
-    Rows are stamped with their arrival time; a repeat arriving within
-    ``window`` of the first copy is dropped, and state older than that is
-    evicted by the watermark.
+    Each batch writes its new rows as one version of a table partitioned by
+    the month of ``timestamp``.  Repeats share their timestamp, so only the
+    batch's months are read from earlier versions.  A replayed batch finds its
+    own version complete and writes nothing.
     """
-    distinct = (stream.withColumn("_arrival", F.current_timestamp())
-                .withWatermark("_arrival", window)
-                .dropDuplicatesWithinWatermark(RATING_COLUMNS)
-                .drop("_arrival"))
-    return start_ingest(distinct, out_dir, available_now, interval)
+    table = os.path.join(out_dir, "table")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        e = F.col("timestamp")
+        new = batch.distinct().withColumn("month", dates.utc_year(e) * 12 + dates.utc_month(e))
+        landed = versioned.read_all(batch.sparkSession, table, before=batch_id + 1)
+        if landed is not None:
+            months = [row.month for row in new.select("month").distinct().collect()]
+            known = landed.where(F.col("month").isin(months)).alias("known")
+            same = [F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in RATING_COLUMNS]
+            new = new.alias("new").join(known, same, "left_anti")
+        versioned.write_version(new, table, batch_id + 1, partition_by=["month"])
+
+    writer = (stream.writeStream.option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
+              .foreachBatch(write))
+    return _finish(_trigger(writer, available_now, interval).start(), available_now)
 
 
 def _versioned_sink(root: str):
@@ -151,6 +166,9 @@ def start_genre_monthly_counts(stream: DataFrame, movies: DataFrame, out_dir: st
 
 def read_landed(spark: SparkSession, out_dir: str) -> DataFrame:
     """The rows a landing or de-duplicating query has committed."""
+    batches = versioned.read_all(spark, os.path.join(out_dir, "table"))
+    if batches is not None:
+        return batches.select(RATING_COLUMNS)
     return spark.read.schema(SCHEMAS["ratings"]).parquet(os.path.join(out_dir, "table"))
 
 

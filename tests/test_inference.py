@@ -102,3 +102,22 @@ def test_omnibus_rejects_about_five_percent(spark):
     p = [r.omnibus_pvalue for r in ols.residual_normality(df).collect()]
     share = np.mean(np.array(p) < 0.05)
     assert 0.0 < share < 0.15
+
+
+def test_fit_statistics_of_ordinary_constant_and_empty_groups(spark):
+    x = np.array([1.0, 2.0, 4.0, 7.0, 9.0, 12.0])
+    y = np.array([2.0, 2.5, 5.5, 6.0, 9.5, 11.0])
+    rows = [("line", float(a), float(b)) for a, b in zip(x, y)] + [("line", None, 3.0)]
+    rows += [("flat", 5.0, float(b)) for b in y] + [("none", 1.0, None), ("none", None, 2.0)]
+    points = spark.createDataFrame(rows, "series string, X double, Y double")
+    found = {r.series: r.asDict() for r in ols.ols_fit_statistics(points).collect()}
+    slope, intercept = np.polyfit(x, y, 1)
+    sse, total = ((y - intercept - slope * x) ** 2).sum(), ((y - y.mean()) ** 2).sum()
+    likelihood = -3 * (np.log(2 * np.pi) + np.log(sse / 6) + 1)
+    expected = {"n": 6, "df_resid": 4, "df_model": 1, "r2": 1 - sse / total, "adj_r2": 1 - sse / total * 5 / 4,
+                "f_stat": (total - sse) / (sse / 4), "log_likelihood": likelihood,
+                "aic": 4 - 2 * likelihood, "bic": 2 * np.log(6) - 2 * likelihood}
+    assert all(abs(found["line"][k] - v) < 1e-9 * max(1, abs(v)) for k, v in expected.items())
+    for series, n in (("flat", 6), ("none", 0)):
+        assert {k for k, v in found[series].items() if v is not None} == {"series", "n"} and found[series]["n"] == n
+    assert {r.series for r in ols.ols_coefficients(points).collect()} == {"line", "flat", "none"}

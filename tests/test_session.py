@@ -1,16 +1,8 @@
-"""The shared work folder and per-job folders."""
+from reelscope.session import build_session
 
-from reelscope.session import job_dir, shared_dir
 
-
-def test_shared_folder_is_the_configured_checkpoint_folder(spark):
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir")
-    assert shared_dir(spark) == configured.rstrip("/") == shared_dir(spark)
-
-
-def test_job_folders_are_keyed_by_input(spark):
-    a = job_dir(spark, "latest", "/data/sf1/ratings.parquet")
-    assert a == job_dir(spark, "latest", "/data/sf1/ratings.parquet")
-    assert a != job_dir(spark, "latest", "/data/sf2/ratings.parquet")
-    assert a.startswith(shared_dir(spark)) and "/reelscope/latest/" in a
-    assert job_dir(spark, "latest") != job_dir(spark, "latest")
+def test_given_settings_are_kept(spark):
+    """A session built without a master or partition number leaves those of the running one alone."""
+    before = spark.sparkContext.master, spark.conf.get("spark.sql.shuffle.partitions")
+    again = build_session()
+    assert (again.sparkContext.master, again.conf.get("spark.sql.shuffle.partitions")) == before

@@ -1,6 +1,7 @@
 """Streaming jobs resume after a stop without losing or double counting rows."""
 
 import os
+import time
 
 from reelscope.streaming import ratings as rs
 
@@ -56,3 +57,27 @@ def test_stream_jobs_rerun_to_the_same_tables(spark, data_root, scratch):
         first = sorted((tuple(r) for r in job(spark, base, out_dir=out_dir).collect()), key=str)
         again = sorted((tuple(r) for r in job(spark, base, out_dir=out_dir).collect()), key=str)
         assert first == again and first
+
+
+def test_old_files_and_late_repeats(spark, scratch):
+    """A file dated long before the others is still read, and a repeat is dropped however late it comes."""
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+
+    def land(name, rows, age_days):
+        spark.createDataFrame(rows, SCHEMA).toPandas().to_parquet(os.path.join(landing, name), index=False)
+        moment = time.time() - age_days * 86400
+        os.utime(os.path.join(landing, name), (moment, moment))
+
+    def run():
+        for start, out in ((rs.start_ingest, "all"), (rs.start_dedup, "distinct")):
+            start(rs.read_ratings_stream(spark, landing), os.path.join(scratch, out))
+
+    first, second = [(1, 1, 4.0, 946684799), (2, 2, None, 946684800)], [(2, 2, None, 946684800), (3, 1, 5.0, 1700000000)]
+    land("new.parquet", first, 0)
+    run()
+    land("old.parquet", second, 400)
+    run()
+    assert rs.read_landed(spark, os.path.join(scratch, "all")).count() == 4
+    assert {tuple(r) for r in rs.read_landed(spark, os.path.join(scratch, "distinct")).collect()} == {*first, *second}
+    assert rs.read_landed(spark, os.path.join(scratch, "distinct")).count() == 3
