@@ -7,30 +7,23 @@ moments (MLlib standardizes X and Y and leaves the intercept unpenalized):
     slope = w*sy/sx,  intercept = my - slope*mx,  r2 = 2*w*r - w^2
 
 so every group is fitted from one distributed aggregate, and a sweep over
-penalty strengths reuses the same moments.  MLlib's ``LinearRegression`` is
-used where the solver's own trace is wanted (loss per iteration, iteration
-count).  Residuals, metrics, predictions and grids join the per-group line
-back to the rows.
+penalty strengths reuses the same moments.  Residuals, metrics, predictions
+and grids join the per-group line back to the rows.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The project's default fit: penalty strength, L1 share and solver iterations.
+# The project's default fit: penalty strength and L1 share.
 DEFAULT_REG = 0.3
 DEFAULT_L1_RATIO = 0.8
-DEFAULT_MAX_ITER = 10
 # Penalty strengths of the regularization sweep.
 SWEEP_REGS = (0.3, 10.0, 20.0, 50.0, 100.0)
 # Prediction grid: number of points and the share trimmed from each end.
 GRID_POINTS = 100
 GRID_SHRINK = 0.05
-# How many MLlib fits run at once.
-CONCURRENT_FITS = 4
 
 
 def fit_rows(points: DataFrame, x: str = "X", y: str = "Y") -> DataFrame:
@@ -38,6 +31,17 @@ def fit_rows(points: DataFrame, x: str = "X", y: str = "Y") -> DataFrame:
     return points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
 
 
+def measured(per_group: DataFrame) -> DataFrame:
+    """``per_group``, computed now and kept, so that Spark knows its size.
+
+    Spark then broadcasts it to the rows if it is small, and shuffles the rows
+    on their group only if it is not.
+    """
+    kept = per_group.persist()
+    kept.count()
+    return kept
+
+
 def fit_moments(points: DataFrame, group: str = "series", x: str = "X", y: str = "Y") -> DataFrame:
     """Per-group ``n, mx, my, sx, sy, r, x_min, x_max`` over the fit rows."""
     rows = fit_rows(points, x, y)
@@ -101,7 +105,7 @@ def regularization_sweep(points: DataFrame, group: str = "series", x: str = "X",
 def predict(rows: DataFrame, lines: DataFrame, group: str = "series", x: str = "X",
             how: str = "inner") -> DataFrame:
     """Add ``prediction = intercept + slope*x`` from each row's group line."""
-    joined = rows.join(lines.select(group, "slope", "intercept"), group, how)
+    joined = rows.join(measured(lines.select(group, "slope", "intercept")), group, how)
     return joined.withColumn("prediction", F.col("intercept") + F.col("slope") * F.col(x)) \
         .drop("slope", "intercept")
 
@@ -114,20 +118,14 @@ def residuals(points: DataFrame, lines: DataFrame, group: str = "series",
 
 
 def fit_metrics(scored: DataFrame, group: str = "series", y: str = "Y") -> DataFrame:
-    """``mse, rmse, mae, r2`` per group from residual rows (two aggregates)."""
-    with_mean = scored.join(scored.groupBy(group).agg(F.avg(y).alias("_my")), group)
-    sums = with_mean.groupBy(group).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(F.col("residual") * F.col("residual")).alias("_sse"),
-        F.sum(F.abs("residual")).alias("_sae"),
-        F.sum((F.col(y) - F.col("_my")) * (F.col(y) - F.col("_my"))).alias("_sst"))
-    mse = F.col("_sse") / F.col("_n")
-    return sums.select(
-        group,
-        mse.alias("mse"),
-        F.sqrt(mse).alias("rmse"),
-        (F.col("_sae") / F.col("_n")).alias("mae"),
-        F.when(F.col("_sst") > 0, F.lit(1.0) - F.col("_sse") / F.col("_sst")).alias("r2"))
+    """``mse, rmse, mae, r2`` per group from residual rows, in one aggregate."""
+    means = scored.groupBy(group).agg(
+        F.avg(F.col("residual") * F.col("residual")).alias("mse"),
+        F.avg(F.abs("residual")).alias("mae"),
+        F.var_pop(y).alias("_variance"))
+    return means.select(
+        group, "mse", F.sqrt("mse").alias("rmse"), "mae",
+        F.when(F.col("_variance") > 0, F.lit(1.0) - F.col("mse") / F.col("_variance")).alias("r2"))
 
 
 def prediction_grid(moments_with_line: DataFrame, group: str = "series",
@@ -159,40 +157,23 @@ def compare_to_truth(scored: DataFrame, truth: DataFrame, group: str = "series",
         .drop("a0", "a1", "a2")
 
 
-def mllib_fit_traces(points: DataFrame, group: str = "series", x: str = "X", y: str = "Y",
-                     reg: float = DEFAULT_REG, l1_ratio: float = DEFAULT_L1_RATIO,
-                     max_iter: int = DEFAULT_MAX_ITER) -> DataFrame:
-    """Fit each group with MLlib and report the solver's trace.
+def fit_traces(points: DataFrame, group: str = "series", x: str = "X", y: str = "Y",
+               reg: float = DEFAULT_REG, l1_ratio: float = DEFAULT_L1_RATIO) -> DataFrame:
+    """``group, iterations, loss_history`` of each group's fit by coordinate descent from a flat line.
+
+    With one feature, the first step reaches the optimum, so a fit takes one
+    iteration, or none where the line stays flat.  The history holds the loss
+    before the first and after each iteration, on standardized X and Y:
 
-    Returns ``group, iterations, loss_history, slope, intercept``.  Each fit
-    is one distributed pass over its group's rows; the fits are submitted as
-    concurrent Spark jobs from a small thread pool, and the fit rows are
-    persisted while they run and released afterwards.
+        (1 - r2)/2 + L/sy * (a*|w| + (1-a)*w^2/2)
     """
-    from pyspark import StorageLevel
-    from pyspark.ml.regression import LinearRegression
-
-    from reelscope.operators.relational import assemble_features
-
-    spark = points.sparkSession
-    rows = fit_rows(points, x, y).select(group, x, y)
-    names = [r[0] for r in rows.select(group).distinct().orderBy(group).collect()]
-    assembled = assemble_features(rows, [x]).persist(StorageLevel.MEMORY_AND_DISK)
-    estimator = LinearRegression(featuresCol="features", labelCol=y, maxIter=max_iter,
-                                 regParam=reg, elasticNetParam=l1_ratio)
-    def fit(name):
-        model = estimator.fit(assembled.where(F.col(group) == name))
-        summary = model.summary
-        return (name, int(summary.totalIterations), [float(v) for v in summary.objectiveHistory],
-                float(model.coefficients[0]), float(model.intercept))
-
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, min(CONCURRENT_FITS, len(names)))) as pool:
-            traces = list(pool.map(fit, names))
-    finally:
-        assembled.unpersist()
-    schema = f"{group} STRING, iterations INT, loss_history ARRAY<DOUBLE>, slope DOUBLE, intercept DOUBLE"
-    return spark.createDataFrame(traces, schema)
+    lines = elastic_net_line(fit_moments(points, group, x, y), reg, l1_ratio)
+    w = F.col("slope") * F.col("sx") / F.col("sy")
+    start = F.when(F.col("sy") > 0, F.lit(0.5)).otherwise(F.lit(0.0))
+    end = (1 - F.col("r2")) / 2 + F.lit(reg) / F.col("sy") * (l1_ratio * F.abs(w) + (1 - l1_ratio) * w * w / 2)
+    moved = F.col("slope") != 0
+    return lines.select(group, moved.cast("int").alias("iterations"),
+                        F.when(moved, F.array(start, end)).otherwise(F.array(start)).alias("loss_history"))
 
 
 def quadratic_fit(points: DataFrame, group: str = "series", x: str = "X", y: str = "Y") -> DataFrame:
@@ -205,7 +186,7 @@ def quadratic_fit(points: DataFrame, group: str = "series", x: str = "X", y: str
     distinct X values).  ``r2`` comes from a residual pass.
     """
     rows = fit_rows(points, x, y)
-    means = rows.groupBy(group).agg(F.avg(x).alias("_mx"), F.avg(y).alias("_my"))
+    means = measured(rows.groupBy(group).agg(F.avg(x).alias("_mx"), F.avg(y).alias("_my")))
     u = F.col(x) - F.col("_mx")
     v = F.col(y) - F.col("_my")
     sums = rows.join(means, group).groupBy(group, "_mx", "_my").agg(
@@ -227,11 +208,11 @@ def quadratic_fit(points: DataFrame, group: str = "series", x: str = "X", y: str
     c1 = F.when(ok, det3(n, t0, s2, s1, t1, s3, s2, t2, s4) / det)
     c2 = F.when(ok, det3(n, s1, t0, s1, s2, t1, s2, s3, t2) / det)
     m = F.col("_mx")
-    solved = sums.select(
+    solved = measured(sums.select(
         group, "n", "_mx", "_my",
         (F.col("_my") + c0 - c1 * m + c2 * m * m).alias("a0"),
         (c1 - F.lit(2.0) * c2 * m).alias("a1"),
-        c2.alias("a2"))
+        c2.alias("a2")))
     fitted = rows.join(solved.select(group, "a0", "a1", "a2", "_my"), group)
     e = F.col(y) - (F.col("a0") + F.col("a1") * F.col(x) + F.col("a2") * F.col(x) * F.col(x))
     dev = F.col(y) - F.col("_my")

@@ -25,15 +25,15 @@ def xy_elastic_net_fit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def xy_fit_loss_history(spark: SparkSession, base: str) -> DataFrame:
-    """Objective value after each MLlib solver iteration of the default fit."""
-    traces = reg.mllib_fit_traces(_points(spark, base), GROUP)
+    """Objective value before the first and after each solver iteration of the default fit."""
+    traces = reg.fit_traces(_points(spark, base), GROUP)
     return (traces.select(GROUP, F.posexplode("loss_history").alias("iteration", "loss"))
             .orderBy(GROUP, "iteration"))
 
 
 def xy_fit_iterations(spark: SparkSession, base: str) -> DataFrame:
-    """Number of MLlib solver iterations of the default fit per point set."""
-    return reg.mllib_fit_traces(_points(spark, base), GROUP).select(GROUP, "iterations").orderBy(GROUP)
+    """Number of solver iterations of the default fit per point set."""
+    return reg.fit_traces(_points(spark, base), GROUP).select(GROUP, "iterations").orderBy(GROUP)
 
 
 def xy_fit_residuals(spark: SparkSession, base: str) -> DataFrame:
@@ -88,18 +88,18 @@ def xy_column_extent(spark: SparkSession, base: str) -> DataFrame:
 def xy_fit_report(spark: SparkSession, base: str) -> DataFrame:
     """The whole curve-fitting job, one row per point set.
 
-    Columns: the default line and its n; the MLlib solver's iteration count
+    Columns: the default line and its n; the solver's iteration count
     and loss history; training metrics; the regularization sweep; the
     100-point prediction grid; the set's description and known curve with the
     RMSE of the line against that curve on the fit rows.
     """
     points = _points(spark, base)
     series = read_table(spark, base, "xy_series")
-    moments = _default_moments(points)
+    moments = reg.measured(_default_moments(points))
     lines = moments.select(GROUP, "slope", "intercept", "n")
     scored = reg.residuals(points, lines, GROUP)
     metrics = reg.fit_metrics(scored, GROUP)
-    traces = reg.mllib_fit_traces(points, GROUP).select(GROUP, "iterations", "loss_history")
+    traces = reg.fit_traces(points, GROUP)
     sweep = (reg.regularization_sweep(points, GROUP)
              .groupBy(GROUP).agg(F.array_sort(F.collect_list(
                  F.struct("reg_param", "slope", "intercept", "r2"))).alias("sweep")))

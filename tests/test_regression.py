@@ -68,12 +68,29 @@ def test_metrics_and_grid_match_numpy(spark, points):
     assert len(xs) == 100 and xs[0] == pytest.approx(5.0) and xs[-1] == pytest.approx(95.0)
 
 
-def test_mllib_traces(points):
-    traces = {r.series: r for r in reg.mllib_fit_traces(points).collect()}
+def test_traces_end_at_the_loss_of_mllib(points):
+    traces = {r.series: r for r in reg.fit_traces(points).collect()}
     assert set(traces) == {r.series for r in points.select("series").distinct().collect()}
-    for t in traces.values():
-        assert len(t.loss_history) >= 1 and t.iterations <= reg.DEFAULT_MAX_ITER
-        assert t.loss_history[0] == pytest.approx(0.5, abs=1e-9) or t.iterations == 0
+    assert all(len(t.loss_history) == t.iterations + 1 for t in traces.values())
+    for series in ("ser01", "ser04", "ser08"):
+        rows = reg.fit_rows(points).where(F.col("series") == series)
+        data = VectorAssembler(inputCols=["X"], outputCol="features").transform(rows)
+        model = LinearRegression(labelCol="Y", regParam=0.3, elasticNetParam=0.8, tol=1e-12).fit(data)
+        history = model.summary.objectiveHistory
+        assert traces[series].loss_history == pytest.approx([history[0], history[-1]], rel=1e-6)
+
+
+def test_traces_of_many_and_of_flat_groups(spark):
+    many = spark.range(30_003).selectExpr("concat('s', id % 10001) AS series", "id AS row_no", "double(id) AS X", "id * 2D AS Y")
+    assert reg.fit_traces(many).where("iterations = 1").count() == 10_001
+    flat = spark.createDataFrame([("x", 2.0, 1.0), ("x", 2.0, 3.0), ("y", 1.0, 5.0), ("y", 2.0, 5.0)], "series string, X double, Y double")
+    assert {r.series: (r.iterations, r.loss_history) for r in reg.fit_traces(flat).collect()} == {"x": (0, [0.5]), "y": (0, [0.0])}
+
+
+def test_points_are_not_shuffled_to_meet_their_line(spark, points):
+    scored = reg.residuals(points, reg.fit_lines(points))
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
 def test_quadratic_fit_matches_polyfit(spark, points):
