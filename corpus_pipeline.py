@@ -7,10 +7,21 @@ from pyspark.sql import functions as F
 
 from reelscope.llm import exact_dedup, mixing, pieces, simhash, toxicity
 from reelscope.llm.jobs import MAX_PASSES, SOURCE_WEIGHTS, TOXIC_FROM, tokenizer_file
+from reelscope.llm.storage import saved
 from reelscope.session import job_dir
 from reelscope.sources.tables import read_table
 
 
+def matched(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """Join ``docs`` with what an operator found (``doc_id, text_key`` and more).
+
+    Ids may be null or stand at several texts, so a row is known by its id and
+    its text together.  The key columns of ``found`` are renamed.
+    """
+    found = found.withColumnsRenamed({"doc_id": "found_id", "text_key": "found_key"})
+    return docs.join(found, docs["doc_id"].eqNullSafe(found["found_id"]) & (F.xxhash64(docs["text"]) == found["found_key"]), how)
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the toxicity model rejects; it learns from the ``labels`` table."""
     model = toxicity.fit(docs, read_table(spark, sf_dir, "labels"))
@@ -18,23 +29,32 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    copies = exact_dedup.copy_groups(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of equal texts, also where whole rows are repeated."""
+    groups = exact_dedup.copy_groups(docs)
+    rest = matched(docs, groups.where("not kept").select("doc_id", "text_key"), "left_anti")
+    repeated = saved(groups.where("kept and group_size > 1").groupBy("doc_id", "text_key").count()
+                     .where("count > 1").select("doc_id", "text_key"))
+    if repeated.isEmpty():
+        return rest
+    once = matched(rest, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+    return matched(rest, repeated, "left_anti").unionByName(once)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
     groups = simhash.near_duplicates(docs, shingle_words=4, radius=4)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    others = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return matched(docs, others.select("doc_id", "text_key"), "left_anti")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put documents in training order, each as often as its source's target takes it."""
-    places = (mixing.mix(docs, SOURCE_WEIGHTS, MAX_PASSES)
-              .select(F.col("doc_id").alias("placed_id"), F.explode("positions").alias("position")))
-    return (docs.join(places, F.col("doc_id") == F.col("placed_id"))
-            .orderBy("position", "placed_id").select(*(docs[c] for c in docs.columns)))
+    """Put documents in training order, each as often as its source's target takes it.
+
+    Repeated rows share the places of one of them.
+    """
+    places = (mixing.mix(docs, SOURCE_WEIGHTS, MAX_PASSES).dropDuplicates(["doc_id", "text_key"])
+              .select("doc_id", "text_key", F.explode("positions").alias("position")))
+    return matched(docs, places, "inner").orderBy("position", "found_id").select(*(docs[c] for c in docs.columns))
 
 
 def segmented(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,10 +16,11 @@ MOST_FREQUENT = 1000
 
 
 def text_digests(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_sha256, length``: texts differing only in ASCII white space share a digest."""
+    """``doc_id, text_key, text_sha256, length``: texts differing only in ASCII white space share a digest."""
     text = F.coalesce("text", F.lit(""))
     return docs.select(
         "doc_id",
+        F.xxhash64("text").alias("text_key"),
         F.sha2(F.regexp_replace(text, WHITE_SPACE, ""), 256).alias("text_sha256"),
         F.length(text).alias("length"),
     )
@@ -43,10 +44,11 @@ def frequent_digests(digests: DataFrame) -> DataFrame:
 def copy_groups(docs: DataFrame) -> DataFrame:
     """Every row's group of equal texts and the row of it that stays.
 
-    Returns ``doc_id, keep_id, group_size, kept, text_sha256``, one row per
-    input row.  The longest original text stays, then the smallest ``doc_id``.
-    Null texts count as empty, so they are copies of each other.  Repeated
-    rows with one ``doc_id`` count as copies and stay or go together.  A null
+    Returns ``doc_id, keep_id, group_size, kept, text_sha256, text_key``, one
+    row per input row; ``text_key`` is a hash of the original text.  The
+    longest original text stays, then the smallest ``doc_id``.  Null texts
+    count as empty, so they are copies of each other.  Repeated rows with one
+    ``doc_id`` and one text count as copies and stay or go together.  A null
     ``doc_id`` sorts first.  Other columns are ignored.
 
     Frequent texts are counted exactly with map-side sums and their winners
@@ -68,6 +70,7 @@ def copy_groups(docs: DataFrame) -> DataFrame:
         "doc_id",
         F.col("best.doc_id").alias("keep_id"),
         "group_size",
-        F.col("doc_id").eqNullSafe(F.col("best.doc_id")).alias("kept"),
+        (F.col("doc_id").eqNullSafe(F.col("best.doc_id")) & (F.col("length") == -F.col("best.shortness"))).alias("kept"),
         "text_sha256",
+        "text_key",
     )

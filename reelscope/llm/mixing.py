@@ -13,8 +13,9 @@ SLICE_BITS = 12
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """``doc_id, source, size``: the number of words in every text, 0 for a null text."""
-    return docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    """``doc_id, text_key, source, size``: a hash of every text and its number of words, 0 for a null text."""
+    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "source",
+                       F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
 
 
 def ramped_schedule(sources: DataFrame, weights: list[float], ramp: float) -> DataFrame:
@@ -80,8 +81,8 @@ def training_positions(sizes: DataFrame, targets: DataFrame, max_passes: int) ->
     source's cumulative demand reaches that middle: the inverse of the integral
     of the weight schedule.
 
-    Returns ``doc_id, source, size, source_size, target, taken, positions``,
-    one row per row of ``sizes``, where ``taken`` counts words with repeats
+    Returns the columns of ``sizes`` and ``source_size, target, taken,
+    positions``, one row per row of ``sizes``, where ``taken`` counts words with repeats
     and ``positions`` has one entry per pass, so at most ``max_passes``.
     Documents without words are placed like others, and repeated rows one by one.
     """
@@ -101,7 +102,7 @@ def training_positions(sizes: DataFrame, targets: DataFrame, max_passes: int) ->
     return (ordered.withColumn("within", within)
             .join(starts, F.col("source").eqNullSafe(F.col("part_source")) & (F.col("part") == F.col("part_no")))
             .withColumn("middle", middle).withColumn("middles", middles)
-            .select("doc_id", "source", "size", "source_size", "target",
+            .select(*sizes.columns, "source_size", "target",
                     (F.size("middles") * F.col("size")).cast("long").alias("taken"), moments.alias("positions")))
 
 

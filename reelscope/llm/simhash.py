@@ -52,14 +52,14 @@ def simhash(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id, code``: the SimHash of every row's whole text."""
+    """``doc_id, text_key, code``: a hash and the SimHash of every row's whole text."""
 
     @F.pandas_udf("long")
     def code(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
             yield pd.Series([simhash(text, shingle_words) for text in batch], dtype="int64")
 
-    return docs.select("doc_id", code("text").alias("code"))
+    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), code("text").alias("code"))
 
 
 def bk_tree(codes: np.ndarray, members: np.ndarray):
@@ -158,19 +158,22 @@ def near_links(codes: DataFrame, radius: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` for every row of ``docs``.
+    """``doc_id, fingerprint, component_id, text_key`` for every row of ``docs``.
 
     Documents are linked when their fingerprints differ in ``radius`` bits or
     fewer; ``component_id`` is the smallest ``doc_id`` reachable over links.
     Null and empty texts have fingerprint zero and link like any other.
-    Repeated rows get the same component; rows with a null ``doc_id`` take the
-    component of their fingerprint, null if no other row has it.  Other columns
+    Repeated rows get the same component.  Rows with a null ``doc_id`` link like
+    others, and a component without any id has a null one.  Other columns
     are ignored.
     """
     marked = saved(fingerprints(docs, shingle_words))
-    classes = saved(marked.groupBy("code").agg(F.min("doc_id").alias("id")))
-    named = classes.where("id is not null").select("id", "code")
-    components = connected_components(near_links(named, radius))
-    reached = classes.join(components, "id", "left").select("code", F.coalesce("component_id", "id").alias("component_id"))
+    classes = saved(marked.groupBy("code").agg(F.min("doc_id").alias("least_id")))
+    components = connected_components(near_links(classes.select(F.col("code").alias("id"), "code"), radius))
+    grouped = (classes.join(components.withColumnRenamed("id", "code"), "code", "left")
+               .select("code", "least_id", F.coalesce("component_id", "code").alias("component")))
+    # Saved before the join, so that Spark can split a component with very many fingerprints.
+    named = saved(grouped.groupBy("component").agg(F.min("least_id").alias("component_id")))
+    reached = grouped.join(named, "component").select("code", "component_id")
     return marked.join(reached, "code").select(
-        "doc_id", F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"), "component_id")
+        "doc_id", F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"), "component_id", "text_key")
