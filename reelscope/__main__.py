@@ -30,7 +30,7 @@ def jobs() -> dict:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m reelscope", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
-    parser.add_argument("base", nargs="?", help="folder holding the tables as <name>.parquet")
+    parser.add_argument("base", nargs="?", help="folder holding the tables as <name>.parquet or <name>.csv")
     parser.add_argument("--rows", type=int, default=20, help="rows to print")
     parser.add_argument("--output", help="write the result as Parquet to this new folder")
     parser.add_argument("--master", help="default: the one of spark-submit, else local")

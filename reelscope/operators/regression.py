@@ -13,9 +13,14 @@ and grids join the per-group line back to the rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelscope.operators.relational import assemble_features
+
 # The project's default fit: penalty strength and L1 share.
 DEFAULT_REG = 0.3
 DEFAULT_L1_RATIO = 0.8
@@ -145,16 +150,27 @@ def prediction_grid(moments_with_line: DataFrame, group: str = "series",
                        (F.col("intercept") + F.col("slope") * x).alias("prediction"))
 
 
-def true_curve(x: Column, a0: Column, a1: Column, a2: Column) -> Column:
+def quadratic(x: Column) -> Column:
     """``a0 + a1*x + a2*x^2``; NULL when any coefficient is NULL."""
-    return a0 + a1 * x + a2 * x * x
+    return F.col("a0") + F.col("a1") * x + F.col("a2") * x * x
+
+
+def compare_to_truth(scored: DataFrame, truth: DataFrame, group: str = "series", x: str = "X",
+                     curve: Callable[[Column], Column] = quadratic) -> DataFrame:
+    """Add ``y_true``, the value at ``x`` of each group's known curve, if any.
+
+    ``curve`` builds the value from ``x`` and the columns of ``truth``, which
+    has one row per group.
+    """
+    joined = scored.join(truth, group, "left")
+    return joined.withColumn("y_true", curve(F.col(x))).select(*scored.columns, "y_true")
 
 
-def compare_to_truth(scored: DataFrame, truth: DataFrame, group: str = "series", x: str = "X") -> DataFrame:
-    """Add ``y_true`` from each group's known quadratic (``a0, a1, a2``) if any."""
-    joined = scored.join(truth.select(group, "a0", "a1", "a2"), group, "left")
-    return joined.withColumn("y_true", true_curve(F.col(x), F.col("a0"), F.col("a1"), F.col("a2"))) \
-        .drop("a0", "a1", "a2")
+def fit_features(rows: DataFrame, features: Sequence[str], y: str = "Y",
+                 reg: float = DEFAULT_REG, l1_ratio: float = DEFAULT_L1_RATIO) -> LinearRegressionModel:
+    """The penalized fit of ``y`` on several columns, over the rows that have all of them."""
+    known = assemble_features(rows.dropna(subset=[*features, y]), features)
+    return LinearRegression(labelCol=y, regParam=reg, elasticNetParam=l1_ratio).fit(known)
 
 
 def fit_traces(points: DataFrame, group: str = "series", x: str = "X", y: str = "Y",

@@ -9,8 +9,6 @@ scales with the number of lines and needs no Python per row.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,17 +75,12 @@ def parse_catalog_lines(lines: DataFrame) -> DataFrame:
 def write_parsed(parsed: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write valid records and the quarantine (file, line_no, raw line, reason).
 
-    Both are versioned tables under ``out_dir`` (``records``, ``quarantine``);
-    each run adds a version, so a rerun after a stop gives the same tables.
+    Both are written in one pass as a version of the table at ``out_dir``, so
+    the lines are parsed once and a rerun after a stop gives the same rows.
     Returns both read back.
     """
-    spark = parsed.sparkSession
-    records = versioned.append_version(
-        spark, parsed.where(F.col("reason").isNull()).select(*RECORD_COLUMNS), os.path.join(out_dir, "records"))
-    quarantine = versioned.append_version(
-        spark, parsed.where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason"),
-        os.path.join(out_dir, "quarantine"))
-    return records, quarantine
+    records, quarantine = versioned.append_checked(parsed, out_dir)
+    return records.select(*RECORD_COLUMNS), quarantine.select("file", "line_no", "line", "reason")
 
 
 def newest_records(records: DataFrame) -> DataFrame:

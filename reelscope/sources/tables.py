@@ -1,15 +1,19 @@
-"""Named Parquet tables and their declared schemas.
+"""Named tables and their declared schemas.
 
-Each table is one Parquet dataset ``<base>/<name>.parquet``.  Readers return
-lazy DataFrames, so Catalyst prunes columns and pushes filters into the scan.
+Each table is one Parquet dataset ``<base>/<name>.parquet`` or CSV dataset
+``<base>/<name>.csv``.  Readers return lazy DataFrames, so Catalyst prunes
+columns and pushes filters into the scan.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelscope.sources.csv import read_csv_typed
+
 # Declared column types of the project's tables.
 SCHEMAS = {
     "movies": T.StructType([
@@ -63,11 +67,18 @@ def table_path(base: str, name: str) -> str:
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read table ``name`` under ``base`` with its declared column types.
 
-    Columns are cast to the declared types (a no-op when the files already
-    carry them), so every operator sees one schema whatever wrote the files.
+    The table is ``<name>.parquet`` or, where there is none, ``<name>.csv``
+    with a header row and the declared columns in their order.  Columns are
+    cast to the declared types (a no-op when the files already carry them), so
+    every operator sees one schema whatever wrote the files.
     """
-    df = spark.read.parquet(table_path(base, name))
     schema = SCHEMAS.get(name)
+    try:
+        df = spark.read.parquet(table_path(base, name))
+    except AnalysisException as error:
+        if schema is None or error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return read_csv_typed(spark, f"{base.rstrip('/')}/{name}.csv", schema)
     if schema is None:
         return df
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -112,3 +112,17 @@ def test_quadratic_fit_matches_polyfit(spark, points):
                                   "series string, row_no long, X double, Y double")
     row = reg.quadratic_fit(exact).first()
     assert (row.a0, row.a1, row.a2) == pytest.approx((1.0, 2.0, -0.5), abs=1e-9)
+
+
+def test_fit_on_several_features(spark):
+    rows = spark.range(50).selectExpr("id % 7 AS a", "id % 5 AS b").selectExpr("a", "b", "3D * a - 2 * b + 1 AS Y")
+    missing = spark.createDataFrame([(1, None, 9.0), (None, 2, 9.0), (1, 1, None)], "a long, b long, Y double")
+    model = reg.fit_features(rows.unionByName(missing), ["a", "b"], reg=0.0)
+    assert np.allclose([*model.coefficients, model.intercept], [3, -2, 1])
+
+
+def test_compare_to_any_known_curve(spark):
+    scored = spark.createDataFrame([("a", 2.0), ("b", 3.0), ("c", 1.0)], "series string, X double")
+    truth = spark.createDataFrame([("a", 10.0), ("b", 1.0)], "series string, height double")
+    found = reg.compare_to_truth(scored, truth, curve=lambda x: F.col("height") * x * x * x)
+    assert {tuple(r) for r in found.collect()} == {("a", 2.0, 80.0), ("b", 3.0, 27.0), ("c", 1.0, None)}

@@ -2,6 +2,7 @@
 
 import os
 
+from reelscope.plans import titles
 from reelscope.sources.csv import read_csv_inferred, read_csv_typed
 from reelscope.sources.tables import sql_over_views, values_table
 
@@ -35,3 +36,11 @@ def test_values_table_and_sql_views(spark):
     books = sql_over_views(spark, "SELECT floor, sum(books) AS n FROM shelves NATURAL JOIN rooms GROUP BY floor",
                            shelves=shelves, rooms=rooms)
     assert {tuple(r) for r in books.collect()} == {(1, 7), (2, 5)}
+
+
+def test_reports_read_csv_tables_like_parquet(spark, data_root, scratch):
+    base = f"{data_root}/sf0.001"
+    for name in ("movies", "ratings"):
+        spark.read.parquet(f"{base}/{name}.parquet").write.options(header=True, escape='"').csv(f"{scratch}/{name}.csv")
+    expected = titles.title_rating_stats(spark, base).collect()
+    assert expected and titles.title_rating_stats(spark, scratch).collect() == expected
