@@ -57,7 +57,7 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
     mixed = mixing.mix(read_table(spark, base, "documents"), SOURCE_WEIGHTS, MAX_PASSES)
     first = F.get("positions", F.lit(0))
     return (mixed.select("doc_id", "size", "source_size", "target", "taken", "positions", first.alias("position"))
-            .orderBy(F.col("position").asc_nulls_last()))
+            .orderBy(F.col("position").asc_nulls_last(), "doc_id"))
 
 
 def document_tokens(spark: SparkSession, base: str) -> DataFrame:
