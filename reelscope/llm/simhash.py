@@ -98,10 +98,10 @@ def smallest_linked(codes: np.ndarray, radius: int) -> np.ndarray:
     parent = np.arange(len(codes))
     for query, member in tree_matches(bk_tree(codes, parent.copy()), codes, parent.copy(), radius):
         a, b = parent[query], parent[member]
-        apart = a < b
+        apart = a != b
         if not apart.any():
             continue
-        for pair in np.unique(a[apart] * len(codes) + b[apart]).tolist():
+        for pair in np.unique(np.minimum(a, b)[apart] * len(codes) + np.maximum(a, b)[apart]).tolist():
             low, high = divmod(pair, len(codes))
             while parent[low] != low:
                 low = parent[low]

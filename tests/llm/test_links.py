@@ -41,6 +41,15 @@ def test_near_links_connect_all_codes_within_the_radius(spark, monkeypatch, shar
     assert {i: found.get(i, i) for i in expected} == expected
 
 
+def test_a_shard_of_many_edited_copies_stays_connected():
+    numbers = np.random.default_rng(8)
+    for _ in range(10):
+        codes = numbers.permutation(np.unique(numbers.integers(0, 1 << 20, 500))).astype(np.uint64)
+        near = np.bitwise_count(codes[:, None] ^ codes) <= 4
+        expected = components([(int(a), int(b)) for a, b in zip(*np.nonzero(near))])
+        assert simhash.smallest_linked(codes, 4).tolist() == [expected[i] for i in range(len(codes))]
+
+
 def test_top_k_matches_brute_force(spark, monkeypatch):
     monkeypatch.setattr(top_k, "CANDIDATES", 100)
     numbers = np.random.default_rng(2)
