@@ -68,8 +68,11 @@ class PivotTable:
             block = order[start:start + STEP]
             block = block[self.ids[block] != query_id]
             ids, scores = np.concatenate([ids, self.ids[block]]), np.concatenate([scores, self.vectors[block] @ query])
-            top = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[top], scores[top]
+            ranked = np.lexsort((ids, -scores))
+            ids, scores = ids[ranked], scores[ranked]
+            # Repeated rows stand side by side now, and must not take the places of others.
+            new = np.append(True, (np.diff(ids) != 0) | (np.diff(scores) != 0))[:len(ids)]
+            ids, scores = ids[new][:k], scores[new][:k]
         return ids, scores
 
 

@@ -66,3 +66,10 @@ def test_top_k_matches_brute_force(spark, monkeypatch):
         scores = whole @ whole[query]
         best = [i for i in np.lexsort((np.arange(400), -scores)) if i != query][:10]
         assert found[query] == [(i, scores[i]) for i in best]
+
+
+def test_repeated_rows_take_one_place_of_the_best(spark):
+    rows = [(0, [1.0, 0.0])] + [(i, [1.0 + i, 0.0]) for i in range(1, 9)] + [(8, [9.0, 0.0])] * 9 + [(7, [8.0, 0.0])]
+    frame = top_k.integer_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), 1)
+    found = top_k.top_k(frame.where("vec_id = 0"), frame, 5).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(8, 9), (7, 8), (6, 7), (5, 6), (4, 5)]
