@@ -7,13 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.llm import exact_dedup, language, licenses, mixing, passages, pieces, simhash, token_counts, top_k, toxicity
+from reelscope.llm import (exact_dedup, language, licenses, mixing, passages, pieces, similar_vectors, simhash, spelling, token_counts,
+                           top_k, toxicity, whitening)
 from reelscope.sources.tables import read_table
 
 SOURCE_WEIGHTS = [1, 2, 3]
 MAX_PASSES = 3
 CONTEXT_TOKENS = 2048
 TOXIC_FROM = 0.3
+SAME_DIRECTION = 0.95
 
 
 def tokenizer_file(name: str) -> str:
@@ -32,6 +34,28 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     return top_k.top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
 
 
+def near_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Group embeddings with nearly the same direction and name the one of each group that stays."""
+    return similar_vectors.near_vectors(read_table(spark, base, "embeddings"), SAME_DIRECTION)
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The first 32 principal components of every embedding, each scaled to variance 1."""
+    vectors = top_k.integer_vectors(read_table(spark, base, "embeddings"), scale=64)
+    return whitening.whiten(vectors.withColumn("vector", F.transform("vector", lambda x: x + 1_000_000)), components=32)
+
+
+def rare_spellings(words: DataFrame) -> DataFrame:
+    """Name the common form of each rarer spelling among ``word`` rows: words of 7 letters or more that occur twice or more."""
+    counts = words.where(F.length("word") >= 7).groupBy("word").agg(F.count("*").alias("n")).where("n >= 2")
+    return spelling.spelling_variants(counts, factor=10)
+
+
+def document_spellings(spark: SparkSession, base: str) -> DataFrame:
+    """Group the spelling variants of the documents' words."""
+    return rare_spellings(spelling.word_runs(read_table(spark, base, "documents"), least=7))
+
+
 def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """Every copy of a passage that several documents share, and whether it is to be removed."""
     return passages.shared_passages(read_table(spark, base, "documents"))

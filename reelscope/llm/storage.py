@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from reelscope.session import shared_dir
+from reelscope.session import job_dir, shared_dir
 
 
 def saved(df: DataFrame) -> DataFrame:
@@ -16,3 +16,10 @@ def saved(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df`` as a Parquet table in the shared folder, whose size Spark knows when it plans a join."""
+    path = job_dir(df.sparkSession, "corpus_tables")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
