@@ -13,7 +13,7 @@ import importlib
 import sys
 
 PLAN_MODULES = ["catalog", "feed", "titles", "genres", "users", "timeline", "quality", "streams",
-                "curves", "inference"]
+                "curves", "tags", "movies", "inference"]
 
 
 def jobs() -> dict:

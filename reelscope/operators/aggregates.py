@@ -10,7 +10,7 @@ per-key table of the dimension and combined per reporting group.  Means are
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope.operators.catalog import explode_genres
@@ -18,6 +18,18 @@ from reelscope.operators.catalog import explode_genres
 STAT_COLUMNS = ["min_rating", "avg_rating", "max_rating", "rating_cnt"]
 
 
+def nth_smallest(rows: DataFrame, key: str, value: str, n: int) -> DataFrame:
+    """``key, first, nth``: the smallest and the ``n``-th smallest ``value`` of each key; ties take a place each.
+
+    ``nth`` is NULL for keys with fewer rows.  Spark cuts each key to ``n`` rows
+    in every task before the shuffle, so a key with very many rows is never
+    sorted in one place.
+    """
+    place = F.row_number().over(Window.partitionBy(key).orderBy(value))
+    return (rows.select(key, value, place.alias("place")).where(F.col("place") <= n)
+            .groupBy(key).agg(F.min(value).alias("first"), F.max(F.when(F.col("place") == n, F.col(value))).alias("nth")))
+
+
 def rating_partials(ratings: DataFrame, keys: list[str], value: str = "rating") -> DataFrame:
     """Per-key partial statistics: ``_min, _max, _sum, _cnt`` of non-NULL values."""
     return ratings.groupBy(*keys).agg(

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -166,6 +167,71 @@ def compare_to_truth(scored: DataFrame, truth: DataFrame, group: str = "series",
     return joined.withColumn("y_true", curve(F.col(x))).select(*scored.columns, "y_true")
 
 
+def curve_errors(points: DataFrame, curves: dict[str, Callable[[Column], Column]], group: str = "series",
+                 x: str = "X", y: str = "Y") -> DataFrame:
+    """``group, curve, n, bias, rmse, max_error, closest`` of every curve for every group, from one pass.
+
+    ``curves`` are any functions from a column of X to one of Y, by name.
+    ``closest`` marks the group's curve with the smallest ``rmse``, the first by
+    name of several.
+    """
+    rows = fit_rows(points, x, y).select(group, *((F.col(y) - curve(F.col(x))).alias(f"_{i}") for i, curve in enumerate(curves.values())))
+    errors = [F.struct(F.lit(name).alias("curve"), F.avg(f"_{i}").alias("bias"), F.sqrt(F.avg(F.col(f"_{i}") * F.col(f"_{i}"))).alias("rmse"),
+                       F.max(F.abs(f"_{i}")).alias("max_error")) for i, name in enumerate(curves)]
+    measures = rows.groupBy(group).agg(F.count("*").alias("n"), F.array(*errors).alias("errors"))
+    closest = F.array_min(F.transform("errors", lambda e: F.struct(e["rmse"], e["curve"])))["curve"]
+    return (measures.select(group, "n", closest.alias("best"), F.inline("errors"))
+            .select(group, "curve", "n", "bias", "rmse", "max_error", (F.col("curve") == F.col("best")).alias("closest")))
+
+
+def elastic_net(rows: DataFrame, features: Sequence[str], y: str = "Y", reg: float = DEFAULT_REG,
+                l1_ratio: float = DEFAULT_L1_RATIO) -> DataFrame:
+    """``term, estimate, n, r2`` of the penalized fit of ``y`` on any list of numeric columns.
+
+    Rows with a NULL in any of the columns are left out.  All comes from one
+    pass that measures means and covariances, so only
+    ``len(features)**2`` numbers reach the driver, where coordinate descent
+    finds the exact optimum.  Terms are ``const``, which isn't penalized, and
+    the features; a constant feature has estimate 0.  ``r2`` is NULL if ``y`` is
+    constant, and no rows give no terms.
+    """
+    columns = [*features, y]
+    cells = [(i, j) for i in range(len(columns)) for j in range(i + 1)]
+    known = rows.dropna(subset=columns).select(*(F.col(c).cast("double").alias(f"_{i}") for i, c in enumerate(columns)))
+    found = known.agg(F.count("*").alias("n"), *(F.avg(f"_{i}").alias(f"m{i}") for i in range(len(columns))),
+                      *(F.covar_pop(f"_{i}", f"_{j}").alias(f"c{i}_{j}") for i, j in cells)).first()
+    schema = "term string, estimate double, n long, r2 double"
+    if not found["n"]:
+        return rows.sparkSession.createDataFrame([], schema)
+    covariance = np.zeros((len(columns), len(columns)))
+    for i, j in cells:
+        covariance[i, j] = covariance[j, i] = found[f"c{i}_{j}"]
+    scale = np.sqrt(np.diag(covariance))
+    standard = covariance / np.outer(scale, scale).clip(min=np.finfo(float).tiny)
+    weights, spread = np.zeros(len(features)), scale[-1]
+    if spread > 0:
+        weights = coordinate_descent(standard[:-1, :-1], standard[:-1, -1], reg / spread, l1_ratio)
+    estimates = np.divide(weights * spread, scale[:-1], out=np.zeros(len(features)), where=scale[:-1] > 0)
+    r2 = float(2 * weights @ standard[:-1, -1] - weights @ standard[:-1, :-1] @ weights) if spread > 0 else None
+    const = found[f"m{len(features)}"] - sum(e * found[f"m{i}"] for i, e in enumerate(estimates))
+    terms = [("const", const), *zip(features, estimates)]
+    return rows.sparkSession.createDataFrame([(term, float(value), found["n"], r2) for term, value in terms], schema)
+
+
+def coordinate_descent(correlations: np.ndarray, with_y: np.ndarray, reg: float, l1_ratio: float) -> np.ndarray:
+    """The weights at the minimum of ``w'Cw/2 - w'c + reg * sum(a*|w| + (1-a)*w^2/2)``; 0 for constant features."""
+    weights = np.zeros(len(with_y))
+    for _ in range(1_000_000):
+        largest = 0.0
+        for j in np.flatnonzero(np.diag(correlations) > 0):
+            rest = with_y[j] - correlations[j] @ weights + weights[j]
+            new = np.sign(rest) * max(abs(rest) - reg * l1_ratio, 0.0) / (1 + reg * (1 - l1_ratio))
+            largest, weights[j] = max(largest, abs(new - weights[j])), new
+        if largest < 1e-15:
+            break
+    return weights
+
+
 def fit_features(rows: DataFrame, features: Sequence[str], y: str = "Y",
                  reg: float = DEFAULT_REG, l1_ratio: float = DEFAULT_L1_RATIO) -> LinearRegressionModel:
     """The penalized fit of ``y`` on several columns, over the rows that have all of them."""

@@ -10,6 +10,15 @@ from reelscope.sources.tables import read_table
 
 GROUP = "series"
 
+# Curves that point sets are compared with.
+KNOWN_CURVES = {
+    "line": lambda x: 2.37 * x + 7,
+    "parabola": lambda x: -1.5 * x * x + 3 * x + 4,
+    "arch": lambda x: -10 * x * x + 500 * x - 25,
+    "cubic": lambda x: x * x * x - 2 * x * x,
+    "wave": lambda x: 5 + 4 * F.sin(x),
+}
+
 
 def _points(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "xy_points")
@@ -85,6 +94,11 @@ def xy_column_extent(spark: SparkSession, base: str) -> DataFrame:
         .orderBy(GROUP))
 
 
+def xy_known_curves(spark: SparkSession, base: str) -> DataFrame:
+    """How far each point set lies from each known curve, and which curve is the closest."""
+    return reg.curve_errors(_points(spark, base), KNOWN_CURVES, GROUP).orderBy(GROUP, "curve")
+
+
 def xy_fit_report(spark: SparkSession, base: str) -> DataFrame:
     """The whole curve-fitting job, one row per point set.
 

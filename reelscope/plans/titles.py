@@ -11,13 +11,16 @@ from reelscope.operators import catalog as cat
 from reelscope.operators import histogram as hist
 from reelscope.operators import relational as rel
 from reelscope.operators import timeline as tl
+from reelscope.session import job_dir
 from reelscope.sources.tables import read_table
+from reelscope.sources.versioned import append_version
 
 # Thresholds of the title reports.
 TOP_RATED_MIN_AVG = 4.5
 POPULAR_MIN_AVG = 3.5
 POPULAR_COUNT_ABOVE = 20
 HISTOGRAM_BINS = 50
+HUNDREDTH = 100
 SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 42
 
@@ -55,6 +58,27 @@ def movie_rating_stats(spark: SparkSession, base: str) -> DataFrame:
     return _most_rated_first(stats, "movieId")
 
 
+def movie_first_rating_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Days from each movie's first rating to its hundredth, exact repeats aside."""
+    reached = agg.nth_smallest(read_table(spark, base, "ratings").where("rating is not null").distinct(), "movieId", "timestamp", HUNDREDTH)
+    return reached.select("movieId", F.col("first").alias("first_at"), F.col("nth").alias("hundredth_at"),
+                          ((F.col("nth") - F.col("first")) / 86400).alias("days"))
+
+
+def ratings_report(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """The whole ratings job: set bad ratings aside, keep each user's rating in force and report per title.
+
+    The tables may be Parquet or CSV files.  Under ``out_dir`` (default: a new
+    folder below the shared one), ``checked`` holds the valid ratings and the
+    rejected ones with their reason, and ``report`` the report.
+    """
+    out_dir = out_dir or job_dir(spark, "ratings_report")
+    movies, ratings = read_table(spark, base, "movies"), read_table(spark, base, "ratings")
+    valid, _ = quality.split_valid(quality.validate_ratings(ratings, movies, read_table(spark, base, "users")), f"{out_dir}/checked")
+    stats = agg.item_rating_stats(cat.clean_titles(movies), quality.latest_per_pair(valid), by="title")
+    return _most_rated_first(append_version(spark, stats, f"{out_dir}/report"), "title")
+
+
 def top_rated_titles(spark: SparkSession, base: str) -> DataFrame:
     """Titles with a mean rating of at least 4.5, no count bound."""
     stats = rel.filter_by_average(_title_stats(spark, base), TOP_RATED_MIN_AVG)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelscope.operators import aggregates as agg
@@ -67,8 +67,9 @@ def user_tag_pairs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def user_tag_strings(spark: SparkSession, base: str) -> DataFrame:
-    """The tag job: each email's tags, sorted and space-joined, through SQL views."""
-    pairs = user_tag_pairs(spark, base)
+    """The tag job: each email's tags, sorted and space-joined, in SQL over the views ``users``, ``tags`` and ``ut``."""
+    pairs = sql_over_views(spark, "SELECT email, tag FROM users JOIN tags ON users.userId = tags.userId",
+                           users=read_table(spark, base, "users"), tags=read_table(spark, base, "tags"))
     return sql_over_views(spark, USER_TAG_STRINGS_SQL, ut=pairs)
 
 
@@ -94,6 +95,21 @@ def movie_tag_counts(spark: SparkSession, base: str) -> DataFrame:
     return counted.orderBy(F.col("tag_cnt").desc(), F.col("movieId").asc())
 
 
+def user_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    """How many of the users who first rated in a month rate again in each later month (UTC)."""
+    ratings = tl.with_year_month(read_table(spark, base, "ratings").select("userId", "timestamp"))
+    # A user has one row a month from here on, so the windows stay small.
+    active = ratings.select("userId", (F.col("year") * 12 + F.col("month") - 1).alias("at")).distinct()
+    first = F.min("at").over(Window.partitionBy("userId"))
+    counts = active.withColumn("cohort", first).groupBy("cohort", (F.col("at") - F.col("cohort")).alias("months_since")).agg(F.count("*").alias("users"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("users"))).over(Window.partitionBy("cohort"))
+    return (counts.withColumn("cohort_size", size)
+            .select(F.floor(F.col("cohort") / 12).cast("int").alias("cohort_year"), (F.pmod("cohort", F.lit(12)) + 1).cast("int").alias("cohort_month"),
+                    F.col("months_since").cast("int").alias("months_since"), "users", "cohort_size",
+                    (F.col("users") / F.col("cohort_size")).alias("retention"))
+            .orderBy("cohort_year", "cohort_month", "months_since"))
+
+
 def user_rating_deviation(spark: SparkSession, base: str) -> DataFrame:
     """Each user's mean rating against the mean rating of the movies they rated.
 

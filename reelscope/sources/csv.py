@@ -10,7 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-RFC4180_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# A quoted field may hold line breaks, so a file is read by one task; keep large tables in files of some 100 MB.
+RFC4180_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "mode": "PERMISSIVE", "multiLine": "true"}
+# Writes every value as it is, with its spaces at either end.
+LOSSLESS_WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "quoteAll": "true",
+                          "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -29,3 +33,11 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str) -
     through whatever the schema says.
     """
     return spark.read.options(**RFC4180_OPTIONS).schema(schema).csv(path)
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as a folder of CSV files that ``read_csv_typed`` reads back.
+
+    Every value returns as it was, but empty text returns as NULL.
+    """
+    df.write.options(**LOSSLESS_WRITE_OPTIONS).csv(path)

@@ -2,7 +2,7 @@
 
 import importlib
 
-PLAN_MODULES = ["catalog", "titles", "genres", "users", "timeline", "quality", "feed", "curves",
+PLAN_MODULES = ["catalog", "titles", "genres", "users", "timeline", "quality", "feed", "curves", "tags", "movies",
                 "inference", "streams"]
 
 
