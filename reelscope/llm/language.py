@@ -18,6 +18,9 @@ SYMBOLS = 128
 # Texts turned into profiles together.
 TEXTS = 128
 
+# Different trigrams whose vectors are in memory at a time.
+TRIGRAMS = 1 << 15
+
 UNDETERMINED = "und"
 
 
@@ -56,11 +59,16 @@ def profiles(texts: list[str | None]) -> np.ndarray:
     present = np.flatnonzero(np.bincount(joined, minlength=1))
     place = np.zeros(SYMBOLS ** 3, np.int32)
     place[present] = np.arange(len(present))
-    cells = np.repeat(np.arange(len(texts)), sizes) * len(present) + place[joined]
-    counts = np.bincount(cells, minlength=len(texts) * len(present)).reshape(len(texts), -1).astype(np.float32)
+    owner, column = np.repeat(np.arange(len(texts)), sizes), place[joined]
     first, second, third = letter_vectors()
-    bound = first[present // SYMBOLS ** 2] * second[present // SYMBOLS % SYMBOLS] * third[present % SYMBOLS]
-    return counts @ bound
+    total = np.zeros((len(texts), DIMENSIONS), np.float32)
+    for start in range(0, len(present), TRIGRAMS):
+        part = present[start:start + TRIGRAMS]
+        inside = (column >= start) & (column < start + TRIGRAMS)
+        cells = owner[inside] * len(part) + column[inside] - start
+        counts = np.bincount(cells, minlength=len(texts) * len(part)).reshape(len(texts), -1).astype(np.float32)
+        total += counts @ (first[part // SYMBOLS ** 2] * second[part // SYMBOLS % SYMBOLS] * third[part % SYMBOLS])
+    return total
 
 
 def language_prototypes(examples: DataFrame) -> tuple[list[str], np.ndarray]:

@@ -179,7 +179,7 @@ def decoded_text(pieces: Column, model: str) -> Column:
     return decode(pieces)
 
 
-def segment_documents(docs: DataFrame, model: str, sharpness: float = 1.0) -> DataFrame:
+def segment_documents(docs: DataFrame, model: str, sharpness: float = 1.0, keep: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id, pieces, n_pieces, lossless`` for every row of ``docs``.
 
     ``pieces`` is one sampled segmentation of the whole text and ``lossless``
@@ -187,7 +187,7 @@ def segment_documents(docs: DataFrame, model: str, sharpness: float = 1.0) -> Da
     text and on ``doc_id``, not on the partition or batch of the row, so
     repeated rows get equal segmentations.  Null texts count as empty, and an
     empty text is one space piece.  Rows with a null ``doc_id`` are sampled as
-    if it were zero.  Other columns are ignored.
+    if it were zero.  Columns named in ``keep`` follow the others; the rest are ignored.
     """
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,7 +202,9 @@ def segment_documents(docs: DataFrame, model: str, sharpness: float = 1.0) -> Da
                     "pieces": pa.array(found, pa.list_(pa.int32())),
                     "n_pieces": pa.array([len(ids) for ids in found], pa.int32()),
                     "lossless": pa.array([lattice.decode(ids) == text for ids, text in zip(found, texts)]),
+                    **{name: rows.column(name) for name in keep},
                 })
 
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-            .mapInArrow(segment, "doc_id long, pieces array<int>, n_pieces int, lossless boolean"))
+    kept = "".join(f", `{name}` {docs.schema[name].dataType.simpleString()}" for name in keep)
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), *keep)
+            .mapInArrow(segment, f"doc_id long, pieces array<int>, n_pieces int, lossless boolean{kept}"))

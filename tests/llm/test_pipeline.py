@@ -28,7 +28,8 @@ def test_near_copies_go_and_other_texts_of_the_same_id_stay(spark):
 
 def test_mixing_places_each_row_by_its_own_text(spark, odd_documents):
     taken = corpus_pipeline.mixed(spark, odd_documents, "")
-    assert taken.columns == odd_documents.columns
+    assert taken.columns == [*odd_documents.columns, "position"]
+    taken = taken.drop("position")
     most = {}
     for row in odd_documents.collect():
         most[row] = most.get(row, 0) + corpus_pipeline.MAX_PASSES
@@ -37,7 +38,21 @@ def test_mixing_places_each_row_by_its_own_text(spark, odd_documents):
     assert all(rows.count(row) <= most[row] for row in set(rows))
 
 
-def test_stages_take_odd_and_empty_tables(spark, odd_documents):
-    for docs in (odd_documents, odd_documents.limit(0)):
-        for _, stage in corpus_pipeline.STAGES[1:]:
-            stage(spark, docs, "").count()
+def test_the_training_order_survives_the_files(spark, data_root, scratch):
+    base = f"{data_root}/sf0.001"
+    docs = corpus_pipeline.mixed(spark, spark.read.parquet(f"{base}/documents.parquet"), base)
+    in_order = [(r.position, r.doc_id) for r in docs.collect()]
+    assert in_order == sorted(in_order) and len(in_order) > 100
+    docs.repartition(7).write.parquet(f"{scratch}/mixed")
+    segmented = corpus_pipeline.segmented(spark, spark.read.parquet(f"{scratch}/mixed"), base)
+    assert [(r.position, r.doc_id) for r in segmented.orderBy("position", "doc_id").collect()] == in_order
+
+
+def test_stages_take_odd_and_empty_tables(spark, odd_documents, scratch):
+    spark.createDataFrame([(1, 0, 1), (2, 1, 0), (None, 1, 1)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    clashing = odd_documents.selectExpr("*", "1 as scored", "2 as toxicity", "3 as position", "4 as found_id", "5 as text_key", "6 as row")
+    for docs in (odd_documents, odd_documents.limit(0), clashing):
+        for name, stage in corpus_pipeline.STAGES:
+            result = stage(spark, docs, scratch)
+            result.count()
+            assert name == "pieces" or set(docs.columns) <= set(result.columns)
