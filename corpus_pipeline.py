@@ -13,53 +13,57 @@ from reelscope.sources.tables import read_table
 
 
 def matched(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    """Join ``docs`` with what an operator found (``doc_id, text_key`` and more).
+    """Join ``docs``, each row as a struct ``row``, with what an operator found (``doc_id, text_key`` and more).
 
     Ids may be null or stand at several texts, so a row is known by its id and
-    its text together.  The key columns of ``found`` are renamed.
+    its text together.  In the struct, the columns of ``docs`` may have any name.
     """
-    found = found.withColumnsRenamed({"doc_id": "found_id", "text_key": "found_key"})
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["found_id"]) & (F.xxhash64(docs["text"]) == found["found_key"]), how)
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_key"))
+    return docs.select(F.struct("*").alias("row")).join(found, same, how)
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the toxicity model rejects; it learns from the ``labels`` table."""
-    model = toxicity.fit(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score_documents(docs, model).where(F.col("toxicity") < TOXIC_FROM).select(docs.columns)
+    model = toxicity.fit(docs.select("doc_id", "text"), read_table(spark, sf_dir, "labels"))
+    scored = toxicity.score_documents(docs.select("text", F.struct("*").alias("row")), model)
+    return scored.where(F.col("toxicity") < TOXIC_FROM).select("row.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts, also where whole rows are repeated."""
-    groups = exact_dedup.copy_groups(docs)
-    rest = matched(docs, groups.where("not kept").select("doc_id", "text_key"), "left_anti")
+    groups = exact_dedup.copy_groups(docs.select("doc_id", "text"))
+    rest = matched(docs, groups.where("not kept").select("doc_id", "text_key"), "left_anti").select("row.*")
     repeated = saved(groups.where("kept and group_size > 1").groupBy("doc_id", "text_key").count()
                      .where("count > 1").select("doc_id", "text_key"))
     if repeated.isEmpty():
         return rest
-    once = matched(rest, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
-    return matched(rest, repeated, "left_anti").unionByName(once)
+    once = matched(rest, repeated, "left_semi").select("row.*").dropDuplicates(["doc_id", "text"])
+    return matched(rest, repeated, "left_anti").select("row.*").unionByName(once)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, radius=4)
+    groups = simhash.near_duplicates(docs.select("doc_id", "text"), shingle_words=4, radius=4)
     others = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return matched(docs, others.select("doc_id", "text_key"), "left_anti")
+    return matched(docs, others.select("doc_id", "text_key"), "left_anti").select("row.*")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put documents in training order, each as often as its source's target takes it.
 
-    Repeated rows share the places of one of them.
+    The new column ``position`` tells the order, however the files are read
+    later; it replaces one of that name.  Repeated rows share the places of one
+    of them.
     """
-    places = (mixing.mix(docs, SOURCE_WEIGHTS, MAX_PASSES).dropDuplicates(["doc_id", "text_key"])
+    places = (mixing.mix(docs.select("doc_id", "text", "source"), SOURCE_WEIGHTS, MAX_PASSES).dropDuplicates(["doc_id", "text_key"])
               .select("doc_id", "text_key", F.explode("positions").alias("position")))
-    return matched(docs, places, "inner").orderBy("position", "found_id").select(*(docs[c] for c in docs.columns))
+    return (matched(docs, places, "inner").orderBy("position", "doc_id")
+            .select(*(F.col("row")[c].alias(c) for c in docs.columns if c.lower() != "position"), "position"))
 
 
 def segmented(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample a reproducible segmentation of every text into vocabulary pieces."""
-    return pieces.segment_documents(docs, tokenizer_file("piece_bpe_32k.model"))
+    """Sample a reproducible segmentation of every text into vocabulary pieces, and keep its ``position``."""
+    return pieces.segment_documents(docs, tokenizer_file("piece_bpe_32k.model"), keep=tuple({"position"} & set(docs.columns)))
 
 
 STAGES = [
