@@ -15,8 +15,8 @@ from reelscope.llm.storage import saved
 # Whole numbers up to this size are summed and centred without rounding.
 LARGEST = 2 ** 40
 
-# The search keeps half as many directions again as components are wanted, which parts these from the rest.
-GUARD = 1.5
+# The search keeps more directions than components are wanted, which parts these from the rest faster.
+GUARD = 1.75
 
 # One filtering may make the first component outgrow the last by this much, and takes at most so many passes.
 GROWTH, PASSES = 1e8, 12
