@@ -4,7 +4,7 @@ import pytest
 
 from reelscope.plans.titles import ratings_report
 from reelscope.sources import versioned
-from reelscope.sources.csv import write_csv
+from reelscope.sources.csv import read_csv_inferred, read_csv_typed, write_csv
 from reelscope.sources.tables import SCHEMAS, read_table
 
 # Invented titles that are hard to write as CSV.
@@ -31,6 +31,12 @@ def test_values_return_as_written(spark, folders):
     assert found == {i: title or None for i, title in enumerate(TITLES)}
 
 
+def test_an_unclosed_quote_spoils_one_record_where_lines_are_records(spark, scratch):
+    spark.createDataFrame([("id,name",), ('1,"open',), ("2,b",), ("3,c",)], "value string").coalesce(1).write.text(f"{scratch}/open")
+    for found in (read_csv_inferred(spark, f"{scratch}/open", line_breaks=False), read_csv_typed(spark, f"{scratch}/open", "id int, name string", line_breaks=False)):
+        assert [r.id for r in found.collect()] == [1, 2, 3]
+
+
 def test_report_over_csv_equals_parquet(spark, folders, scratch):
     over_parquet, over_csv = ({r.title: tuple(r) for r in ratings_report(spark, base, f"{scratch}/{i}").collect()} for i, base in enumerate(folders))
     for title in ("", None):  # These are one title in CSV.
