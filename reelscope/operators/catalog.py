@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.functions import labels, titles
+from reelscope.functions.folding import folded
 
 
 def split_title_year(movies: DataFrame, col: str = "title") -> DataFrame:
@@ -97,3 +98,23 @@ def stamp_run_time(df: DataFrame, as_of: _dt.datetime | None = None) -> DataFram
         "run_day": F.dayofmonth(utc),
         "run_hour": F.hour(utc),
     })
+
+
+def film_ids(movies: DataFrame) -> DataFrame:
+    """``movieId, film_id``: the smallest id among the catalog's entries for the same film.
+
+    Entries are the same film if they agree in strict release year and in name,
+    whatever its spelling and whether its article stands first or last
+    ('Harbor, The').  Entries without a year or a name are films of their own.
+    """
+    split = split_title_year(movies.select("movieId", "title")).select("movieId", F.coalesce("title", F.lit("")).alias("title"), "year")
+    named = split.withColumn("name", F.regexp_replace(folded(F.col("title")), r"^(.*), (the|an?)$", "$2 $1")).where("year <> '' and name <> ''")
+    films = named.groupBy("name", "year").agg(F.min("movieId").alias("film_id"), F.count("*").alias("entries")).where("entries > 1")
+    merged = named.join(films, ["name", "year"]).select("movieId", "film_id")
+    return movies.select("movieId").join(merged, "movieId", "left").select("movieId", F.coalesce("film_id", "movieId").alias("film_id"))
+
+
+def with_film_ids(rows: DataFrame, films: DataFrame) -> DataFrame:
+    """``rows`` with the film's id as ``movieId``; rows of unknown movies stay as they are."""
+    changed = films.where("film_id <> movieId")
+    return (rows.join(changed, "movieId", "left").withColumn("movieId", F.coalesce("film_id", "movieId")).select(*rows.columns))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope.functions import dates, titles
@@ -60,3 +60,33 @@ def release_lag_rows(movies: DataFrame, ratings: DataFrame) -> DataFrame:
         rating_year.alias("rating_year"),
         (rating_year - F.col("release_year")).alias("release_to_rating_year"),
     )
+
+
+def monthly_chart(counts: DataFrame, name: str, places: int) -> DataFrame:
+    """``year, month, rank, <name>, rating_cnt, previous_rank``: the first ``places`` names of every month.
+
+    ``counts`` has one row per ``name``, ``year`` and ``month`` with its
+    ``rating_cnt``.  More ratings come first, then smaller names, NULL before
+    all others.  ``previous_rank`` is the place in the calendar month before,
+    whatever it is, or NULL without one.
+
+    No month is ranked as a whole.  Every task keeps only its best names of a
+    month, and an earlier place is one more than the number of names ahead,
+    which is counted against the few names of the chart.
+    """
+    counts = counts.select((F.col("year") * 12 + F.col("month") - 1).alias("at"), F.col(name).alias("name"), "rating_cnt")
+    place = F.row_number().over(Window.partitionBy("at").orderBy(F.desc("rating_cnt"), F.asc_nulls_first("name")))
+    chart = counts.withColumn("rank", place).where(F.col("rank") <= places)
+    before = counts.select((F.col("at") + 1).alias("at"), F.col("name").alias("other"), F.col("rating_cnt").alias("other_cnt"))
+
+    def ahead(count: Column, name: Column) -> Column:
+        first = (F.col("other") < name) | (F.col("other").isNull() & name.isNotNull())
+        return (F.col("other_cnt") > count) | ((F.col("other_cnt") == count) & first)
+
+    known = (chart.join(before, (chart["at"] == before["at"]) & F.col("name").eqNullSafe(F.col("other")))
+             .select(chart["at"], "rank", F.col("name").alias("known"), F.col("other_cnt").alias("known_cnt")))
+    earlier = (before.join(known, "at").groupBy("at", "rank")
+               .agg((F.count_if(ahead(F.col("known_cnt"), F.col("known"))) + 1).cast("int").alias("previous_rank")))
+    return chart.join(earlier, ["at", "rank"], "left").select(
+        F.floor(F.col("at") / 12).cast("int").alias("year"), (F.pmod("at", F.lit(12)) + 1).cast("int").alias("month"), "rank",
+        F.col("name").alias(name), "rating_cnt", "previous_rank")

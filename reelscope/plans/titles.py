@@ -23,6 +23,7 @@ HISTOGRAM_BINS = 50
 HUNDREDTH = 100
 SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 42
+CHART_PLACES = 10
 
 
 def _title_stats(spark: SparkSession, base: str) -> DataFrame:
@@ -189,3 +190,12 @@ def title_rating_trend(spark: SparkSession, base: str) -> DataFrame:
     joined = partials.join(cat.clean_titles(movies).select("movieId", "title"), "movieId", "inner")
     trend = agg.combine_partials(joined, ["title", "rating_year"], with_extremes=False)
     return trend.orderBy(F.col("title").asc_nulls_first(), "rating_year")
+
+
+def monthly_title_chart(spark: SparkSession, base: str) -> DataFrame:
+    """The ten most rated titles of each month (UTC), each with its place in the month before."""
+    ratings = tl.with_year_month(read_table(spark, base, "ratings").select("movieId", "rating", "timestamp").where("rating is not null"))
+    per_movie = ratings.groupBy("movieId", "year", "month").count()
+    titled = per_movie.join(cat.clean_titles(read_table(spark, base, "movies")).select("movieId", "title"), "movieId")
+    counts = titled.groupBy("title", "year", "month").agg(F.sum("count").alias("rating_cnt"))
+    return tl.monthly_chart(counts, "title", CHART_PLACES).orderBy("year", "month", "rank")
