@@ -79,7 +79,7 @@ def genre_flags(df: DataFrame, vocabulary: list[str], col: str = "genre",
 
 def genre_vocabulary(movies: DataFrame, col: str = "genres") -> list[str]:
     """The distinct labels of the catalog, which become column names."""
-    return [r["genre"] for r in distinct_genres(movies, col).collect()]
+    return sorted(r["genre"] for r in distinct_genres(movies, col).collect())
 
 
 def stamp_run_time(df: DataFrame, as_of: _dt.datetime | None = None) -> DataFrame:

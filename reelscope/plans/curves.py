@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.operators import regression as reg
+from reelscope.operators.polynomials import compare_degrees
+from reelscope.operators.robust import robust_lines
 from reelscope.sources.tables import read_table
 
 GROUP = "series"
+HIGHEST_DEGREE = 5
 
 # Curves that point sets are compared with.
 KNOWN_CURVES = {
@@ -139,3 +142,13 @@ def xy_quadratic_fit(spark: SparkSession, base: str) -> DataFrame:
     poorly; this fit can be compared with the series table's true curve.
     """
     return reg.quadratic_fit(_points(spark, base), GROUP).orderBy(GROUP)
+
+
+def xy_curve_choice(spark: SparkSession, base: str) -> DataFrame:
+    """The error of polynomials of degree 0 to 5 on points that their fit has not seen, and the degree each point set needs."""
+    return compare_degrees(_points(spark, base), HIGHEST_DEGREE, GROUP).orderBy(GROUP, "degree")
+
+
+def xy_robust_fit(spark: SparkSession, base: str) -> DataFrame:
+    """A line per point set that gross outliers hardly move."""
+    return robust_lines(_points(spark, base), GROUP).orderBy(GROUP)

@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelscope.operators import aggregates as agg
+from reelscope.operators import catalog as cat
 from reelscope.operators import relational as rel
+from reelscope.operators import segments as seg
 from reelscope.operators import timeline as tl
+from reelscope.session import job_dir
 from reelscope.sources.tables import read_table, sql_over_views
+from reelscope.sources.versioned import append_version
 
 FIRST_ROWS = 20
 TOP_USERS = 20
 SALTS = 32
+TASTE_SEGMENTS = 8
 
 # The tag job's SQL: each email's non-NULL tags, sorted by code point and
 # joined by single spaces.  Tags are counted per (email, tag) first so a busy
@@ -135,3 +140,24 @@ def user_rating_deviation(spark: SparkSession, base: str) -> DataFrame:
     return per_user.select(
         "userId", avg_rating.alias("avg_rating"), movie_mean.alias("movie_mean"),
         (avg_rating - movie_mean).alias("deviation"), F.col("_cnt").cast("long").alias("rating_cnt"))
+
+
+def user_taste_segments(spark: SparkSession, base: str, out_dir: str | None = None, k: int = TASTE_SEGMENTS) -> DataFrame:
+    """Divide the users into ``k`` groups of similar taste by the shares of genres among what they rate.
+
+    Users weigh as much as they rate.  ``distance`` tells how far a user is from
+    the segment's center.  Under ``out_dir`` (default: a new folder below the
+    shared one), ``segments`` holds each segment's size and its center as shares
+    by genre.
+    """
+    out_dir = out_dir or job_dir(spark, "user_taste_segments")
+    movies = read_table(spark, base, "movies").select("movieId", "genres")
+    genres = cat.genre_vocabulary(movies)
+    rated = read_table(spark, base, "ratings").groupBy("userId", "movieId").count().join(movies, "movieId")
+    counts = cat.explode_genres(rated).groupBy("userId", "genre").agg(F.sum("count").alias("n"))
+    profiles = append_version(spark, seg.shares(counts, "userId", "genre", genres), f"{out_dir}/profiles")
+    divided = seg.divide(profiles, k)
+    centers = seg.segment_centers(divided, len(genres))
+    by_genre = F.map_from_arrays(F.array(*map(F.lit, genres)).cast("array<string>"), "center")
+    append_version(spark, centers.select("segment", "members", "weight", by_genre.alias("center")), f"{out_dir}/segments")
+    return seg.distances(divided, centers).select("userId", "segment", "distance")
