@@ -4,12 +4,13 @@ import math
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from reelscope.functions.folding import fold
 from reelscope.operators.aggregates import nth_smallest
-from reelscope.operators.recommend import recommend
+from reelscope.operators.recommend import best_unseen, recommend
 from reelscope.operators.regression import curve_errors, elastic_net
 from reelscope.plans import movies, tags, users
 from reelscope.sources import versioned
@@ -107,6 +108,30 @@ def test_recommendations_leave_out_seen_movies(spark):
         assert [r.score for r in recommended] == sorted((r.score for r in recommended), reverse=True)
 
 
+def test_users_who_have_seen_much_add_no_candidates(spark):
+    # 40 users have seen 1,500 of 1,520 movies.  Ranking as many movies as they have seen would give 60,000 candidates and more.
+    ratings = spark.range(40).select(F.col("id").alias("userId")).crossJoin(spark.range(1520).select(F.col("id").alias("movieId"))).where(
+        "(movieId + userId * 38) % 1520 >= 20").withColumn("rating", (F.pmod(F.xxhash64("userId", "movieId"), F.lit(9)) / 2 + 0.5))
+    found = recommend(ratings, ratings, 3)
+    assert found.count() == 120 and found.join(ratings, ["userId", "movieId"], "left_semi").isEmpty()
+    plan = found._jdf.queryExecution().toString()
+    assert "FlatMapCoGroupsInPandas" in plan and "collect_top_k" not in plan.lower()
+
+
+def test_best_unseen_equals_brute_force():
+    numbers = np.random.default_rng(4)
+    tastes, traits = (numbers.normal(size=(size, 8)).astype(np.float32) * numbers.random((size, 1)).astype(np.float32) for size in (1500, 3000))
+    seen = [numbers.choice(3100, numbers.choice([0, 5, 2995]), replace=False) for _ in tastes]
+    found = best_unseen(pd.DataFrame({"userId": range(1500), "features": list(tastes), "seen": seen}),
+                        pd.DataFrame({"movieId": range(3000), "features": list(traits)}), 4)
+    found = found.sort_values(["userId", "score"], ascending=[True, False]).groupby("userId").agg(list)
+    for user in range(1500):
+        scores = tastes[user] @ traits.T
+        scores[seen[user][seen[user] < 3000]] = -np.inf
+        best = np.argsort(-scores)[:min(4, np.isfinite(scores).sum())]
+        assert found["movieId"].get(user, []) == list(best)
+
+
 def test_recommendations_beat_the_mean(spark, data_root, scratch):
     base = os.path.join(data_root, "sf0.01")
     found = movies.movie_recommendations(spark, base, scratch)
