@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from reelscope.operators.catalog import explode_genres
 
+ROWS_IN_PARTITION = 3_000_000
+
 
 # --- projection and types -------------------------------------------------
 
@@ -86,6 +88,17 @@ def join_label_ratings(items: DataFrame, ratings: DataFrame, on: str = "movieId"
     return explode_genres(ratings.join(items.select(on, labels), on, "inner"), labels, "genre").drop(labels)
 
 
+def label_ratings_by_user(items: DataFrame, ratings: DataFrame) -> DataFrame:
+    """``userId, rating, genre``: joined ratings by label token, with all rows of a user in one partition.
+
+    Grouping them by user and anything else needs no further shuffle.  More
+    ratings give more partitions of the same size, so a task's groups stay few.
+    """
+    partitions = max(8, -(-ratings.count() // ROWS_IN_PARTITION))
+    joined = ratings.select("userId", "movieId", "rating").join(items.select("movieId", "genres"), "movieId")
+    return explode_genres(joined.select("userId", "rating", "genres").repartition(partitions, "userId")).drop("genres")
+
+
 def join_user_ratings(users: DataFrame, ratings: DataFrame, on: str = "userId") -> DataFrame:
     """Inner equi-join of accounts and ratings; the key appears once."""
     return users.join(ratings, on, "inner")

@@ -1,8 +1,9 @@
 """Per-genre rating reports.
 
 A rating counts once under each genre token of its movie.  Ratings are
-reduced per movie (or per movie and month, or user and movie) before the
-join with the catalog, then expanded to genres and combined.
+reduced per movie (or per movie and month) before the join with the catalog,
+then expanded to genres and combined.  Reports per user join first, since a
+user hardly rates a movie twice.
 """
 
 from __future__ import annotations
@@ -76,12 +77,9 @@ def genre_monthly_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def user_genre_stats(spark: SparkSession, base: str) -> DataFrame:
     """Each user's mean rating and number of ratings per genre."""
-    movies = read_table(spark, base, "movies").select("movieId", "genres")
-    ratings = read_table(spark, base, "ratings")
-    partials = agg.rating_partials(ratings, ["userId", "movieId"])
-    joined = partials.join(movies, "movieId", "inner")
-    exploded = cat.explode_genres(joined)
-    return agg.combine_partials(exploded, ["userId", "genre"], with_extremes=False)
+    rated = rel.label_ratings_by_user(read_table(spark, base, "movies"), read_table(spark, base, "ratings"))
+    single = rated.select("userId", "genre", F.col("rating").alias("_sum"), F.col("rating").isNotNull().cast("long").alias("_cnt"))
+    return agg.combine_partials(single, ["userId", "genre"], with_extremes=False)
 
 
 def rating_value_counts(spark: SparkSession, base: str) -> DataFrame:

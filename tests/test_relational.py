@@ -64,3 +64,14 @@ def test_concat_sorted_by_key(spark):
                                 ("u3", "a"), (None, "x")], "email string, tag string")
     got = {r.email: r.tags for r in concat_sorted_by_key(df, "email", "tag", "tags").collect()}
     assert got == {"u1": "a b b", "u2": "", "u3": " Z a", None: "x"}
+
+
+def test_more_ratings_give_more_partitions_by_user(spark, monkeypatch):
+    items = spark.createDataFrame([(0, "Drama|War"), (1, None), (2, "War")], "movieId long, genres string")
+    ratings = spark.range(2000).select((F.col("id") % 100).alias("userId"), (F.col("id") % 4).alias("movieId"), F.lit(3.0).alias("rating"))
+    monkeypatch.setattr(rel, "ROWS_IN_PARTITION", 100)
+    rated = rel.label_ratings_by_user(items, ratings)
+    placed = rated.withColumn("part", F.spark_partition_id()).groupBy("userId").agg(F.countDistinct("part").alias("parts"), F.count("*").alias("n"))
+    assert rated.rdd.getNumPartitions() == 20 and {(r.parts, r.n) for r in placed.collect()} == {(1, 40), (1, 20)}
+    plan = rated.groupBy("userId", "genre").count()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning") == 1
