@@ -153,8 +153,8 @@ def user_taste_segments(spark: SparkSession, base: str, out_dir: str | None = No
     out_dir = out_dir or job_dir(spark, "user_taste_segments")
     movies = read_table(spark, base, "movies").select("movieId", "genres")
     genres = cat.genre_vocabulary(movies)
-    rated = read_table(spark, base, "ratings").groupBy("userId", "movieId").count().join(movies, "movieId")
-    counts = cat.explode_genres(rated).groupBy("userId", "genre").agg(F.sum("count").alias("n"))
+    rated = rel.label_ratings_by_user(movies, read_table(spark, base, "ratings"))
+    counts = rated.groupBy("userId", "genre").agg(F.count("*").alias("n"))
     profiles = append_version(spark, seg.shares(counts, "userId", "genre", genres), f"{out_dir}/profiles")
     divided = seg.divide(profiles, k)
     centers = seg.segment_centers(divided, len(genres))
