@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -56,6 +58,7 @@ FAMILIES = [*NAMES, "proprietary"]
 OTHER_USES = [
     "You need a driving license to rent a car.", "The restaurant lost its license to sell wine last year.",
     "Her license to practise medicine was renewed in spring.", "No permission was given to enter the building.",
+    "He studied at MIT before he joined the lab.", "The server at MIT runs BSD.", "GPL v3 was published in 2007.",
     "The permission to build was granted by the city.", "The bank may redistribute the profits among its members.",
     "You may obtain a copy of the License at the address below.", "See the License for the specific language governing permissions.",
 ]
@@ -64,12 +67,16 @@ UNKNOWN = "unknown"
 # Words that do not tell one licence from another.
 COMMON = ["license", "version", "the", "software"]
 
-# Every notice has one of these words, so a sentence without any is none.
+# Sentences with one of these words are no examples of ordinary text.
 MENTION = r"(?i)licen[sc]|permission|redistribut|rights\s+reserved|proprietary|unauthori[sz]ed\s+copying"
 
 # Wording that grants rights under some licence that is named.
 GRANT = (r"(?i)\b(licen[sc]ed|released|distributed|published|available)\s+under\s+(?!the\s+licen[sc]e\b)|\bpermission\s+is\s+(hereby\s+)?granted\b"
          r"|\bunder\s+the\s+terms\s+of\b.*\blicen[sc]e|\bredistribution\b.*\bpermitted\b")
+# A word that each name or wording has, so a sentence with none of them names no family.
+KEY_WORDS = sorted({max((w for w in re.findall("[a-z0-9]+", text.lower()) if w not in COMMON), key=len)
+                    for texts in [*NAMES.values(), *WORDED.values()] for text in texts})
+NAMING = rf"(?i)(?<![a-z0-9])(?:{'|'.join(KEY_WORDS)})(?![a-z0-9])"
 IDENTIFIER = r"(?i)SPDX-License-Identifier:[ \t]*\(?([\w.+-]+(?:[ \t]+(?:AND|OR|WITH)[ \t]+[\w.+-]+)*)"
 
 # The end of a line of the usual width that ends no sentence, with the comment mark of the next line.
@@ -108,7 +115,7 @@ def examples(docs: DataFrame) -> DataFrame:
     rows += [(family, i, HEADER.format(*names)) for family, names in HEADERS.items() for i in range(1, 3)]
     rows += [(UNKNOWN, i, text) for i, text in enumerate(OTHER_USES)]
     # The smallest hashes are the same rows in every run.
-    ordinary = (docs.select(F.substring_index("text", "\n", 1).alias("sentence")).where(F.col("sentence").isNotNull() & ~F.col("sentence").rlike(MENTION))
+    ordinary = (docs.select(F.substring_index("text", "\n", 1).alias("sentence")).where(F.col("sentence").isNotNull() & ~F.col("sentence").rlike(MENTION) & ~F.col("sentence").rlike(GRANT))
                 .select(F.lit(UNKNOWN).alias("family"), F.pmod(F.xxhash64("sentence"), F.lit(len(GRANTS))).cast("int").alias("wording"), "sentence")
                 .orderBy(F.xxhash64("sentence"), "sentence").limit(ORDINARY))
     return docs.sparkSession.createDataFrame(rows, "family string, wording int, sentence string").unionByName(ordinary).coalesce(1)
@@ -165,11 +172,16 @@ def identified_families(identifier: Column) -> Column:
 
 
 def mentions(docs: DataFrame) -> DataFrame:
-    """``doc_id, paragraph_no, sentence`` for the sentences that may be notices; wrapped lines are joined first."""
+    """``doc_id, paragraph_no, sentence`` for the sentences that name a family, grant rights or hold an identifier.
+
+    No other sentence can be a notice, whatever its probability.  Wrapped lines
+    are joined first.
+    """
     paragraphs = F.split(F.regexp_replace("text", WRAP, " "), "\n")
     sentences = F.flatten(F.transform(paragraphs, lambda p, i: F.transform(
-        F.filter(F.split(p, SENTENCE_END), lambda s: s.rlike(MENTION)), lambda s: F.struct(i.alias("paragraph_no"), F.trim(s).alias("sentence")))))
-    return docs.where(F.col("text").rlike(MENTION)).select("doc_id", F.inline(sentences))
+        F.filter(F.split(p, SENTENCE_END), lambda s: s.rlike(NAMING) | s.rlike(GRANT) | s.rlike(IDENTIFIER)),
+        lambda s: F.struct(i.alias("paragraph_no"), F.trim(s).alias("sentence")))))
+    return docs.select("doc_id", F.inline(sentences))
 
 
 def license_notices(docs: DataFrame) -> DataFrame:
@@ -186,9 +198,9 @@ def license_notices(docs: DataFrame) -> DataFrame:
     empty texts give none either, and repeated rows give repeated results.
     """
     model, bound = train(docs)
+    identifier = F.regexp_extract("sentence", IDENTIFIER, 1)
     scored = (model.transform(with_features(mentions(docs)))
               .withColumn("named", named_families(telling_words(docs.sparkSession), F.col("words"))))
-    identifier = F.regexp_extract("sentence", IDENTIFIER, 1)
     families = (F.when(identifier != "", identified_families(identifier))
                 .when((F.size("named") > 0) & (F.col("probability") >= bound), F.col("named"))
                 .when(F.col("sentence").rlike(GRANT), F.array(F.lit(UNKNOWN))))
