@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope.llm.components import connected_components
+from reelscope.llm.groups import meeting_groups, task_key
 from reelscope.llm.storage import written
 
 SHINGLE_WORDS = 5
@@ -19,6 +20,9 @@ SIMILARITY = 0.8
 # A pair of paragraphs as similar as SIMILARITY shares a band with probability 1 - (1 - 0.8**3)**10 = 0.999.
 BANDS, BAND_ROWS = 10, 3
 
+# Larger buckets of a band are compared in parts of this size, and a task gets about so many paragraphs.
+PART_PARAGRAPHS, TASK_PARAGRAPHS = 1024, 4096
+
 BASE = 0x9E3779B97F4A7C15  # An odd number, so that its powers have inverses modulo 2**64.
 
 
@@ -133,25 +137,68 @@ def with_shingles(docs: DataFrame, places: DataFrame) -> DataFrame:
     return docs.join(wanted, "doc_id").select("text", "places").mapInPandas(shingles, "key long, shingles array<long>").dropDuplicates(["key"])
 
 
+def joining_links(sets: list[np.ndarray], components: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of ``components`` to be joined, as two of their shingle sets are similar; none that follows from the others."""
+    size = np.array([len(s) for s in sets])
+    names, column = np.unique(np.concatenate(sets), return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    holders = np.split(np.repeat(np.arange(len(sets)), size)[order], np.cumsum(np.bincount(column, minlength=len(names)))[:-1])
+    columns = np.split(column, np.cumsum(size)[:-1])
+    found, joined = [], components.copy()
+    # Two sets of different components are not both in the largest one, so its sets need not be looked up.
+    values, counts = np.unique(components, return_counts=True)
+    for i in np.flatnonzero(components != values[counts.argmax()]):
+        shared = np.bincount(np.concatenate([holders[c] for c in columns[i]]), minlength=len(sets))
+        near = (shared >= SIMILARITY * (size[i] + size - shared)) & (joined != joined[i])
+        if near.any():
+            others = np.unique(joined[near])
+            found += [(joined[i], other) for other in others]
+            joined[np.isin(joined, others)] = joined[i]
+    return found
+
+
+def link_buckets(rows: pd.DataFrame) -> pd.DataFrame:
+    """``id, to``: links between the components of similar paragraphs that lie in the same bucket."""
+    found = []
+    for _, places in rows.groupby(["band", "low", "high"]).indices.items():
+        components = rows["component_id"].to_numpy()[places]
+        if (components != components[0]).any():
+            found += joining_links([rows["shingles"].iat[i] for i in places], components)
+    return pd.DataFrame(found, columns=["id", "to"], dtype="int64")
+
+
 def similar_paragraphs(docs: DataFrame, paragraphs: DataFrame) -> DataFrame:
     """``key, component_id`` for the paragraphs that are similar to another one, directly or through others.
 
-    In each bucket of a band, every paragraph is compared with one member,
-    another one in each band, so the work grows with the members and not with
-    their pairs.  Equal paragraphs have the same key and are compared once.
+    All paragraphs of a band's bucket are compared, unless they are joined
+    already.  First, each one is compared with one member, another one in each
+    band, which joins most copies of a passage without comparing their pairs.
+    The buckets that still hold several components are then compared in full,
+    in groups of bounded size.  Equal paragraphs have the same key and are
+    compared once.
     """
     place = F.min(F.struct("doc_id", "first_word", "words", "bands")).alias("place")
     distinct = paragraphs.groupBy("key").agg(place).select("key", "place.*")
     banded = written(distinct.select("key", F.explode("bands").alias("band")))
     chosen = (banded.groupBy("band").agg(F.count("*").alias("members"), F.min(F.struct(F.xxhash64("band", "key"), "key"))["key"].alias("to"))
-              .where("members > 1").select("band", "to"))
-    pairs = written(banded.join(chosen, "band").where("key != to").select("key", "to").distinct())
+              .where("members > 1"))
+    met = written(banded.join(chosen, "band"))
+    pairs = written(met.where("key != to").select("key", "to").distinct())
     needed = pairs.select("key").union(pairs.select("to")).distinct()
     sets = written(with_shingles(docs, distinct.drop("bands").join(needed, "key")))
     shared = F.size(F.array_intersect("shingles", "others"))
     links = (pairs.join(sets, "key").join(sets.select(F.col("key").alias("to"), F.col("shingles").alias("others")), "to")
              .where(shared >= SIMILARITY * (F.size("shingles") + F.size("others") - shared)))
-    return connected_components(links.select(F.col("key").alias("id"), "to")).withColumnRenamed("id", "key")
+    joined = connected_components(links.select(F.col("key").alias("id"), "to"))
+    # Two members have been compared with each other.
+    crowded = written(met.where("members > 2").select("band", "key").join(joined.withColumnRenamed("id", "key"), "key", "left")
+                      .withColumn("component_id", F.coalesce("component_id", "key")))
+    unjoined = written(crowded.groupBy("band").agg(F.min("component_id").alias("a"), F.max("component_id").alias("b")).where("a < b").select("band"))
+    rest = written(crowded.join(unjoined, "band"))
+    dealt = meeting_groups(rest, "band", "key", PART_PARAGRAPHS).join(sets, "key")
+    more = (dealt.groupBy(task_key(rest.count(), TASK_PARAGRAPHS, "band", "low", "high"))
+            .applyInPandas(link_buckets, "id long, to long"))
+    return connected_components(joined.withColumnRenamed("component_id", "to").unionByName(more)).withColumnRenamed("id", "key")
 
 
 def in_runs(places: DataFrame, gap: int, least_words: int) -> DataFrame:

@@ -201,6 +201,24 @@ def test_passages_are_found_whatever_the_lines_and_sentences(spark):
     assert passages.shared_passages(docs.limit(0)).count() == 0
 
 
+def test_every_similar_pair_of_a_crowded_bucket_is_joined(spark, monkeypatch):
+    base, rows = numbered(0, 60).split(), []
+    for i in range(80):
+        # Different pairs share half of their shingles, and so many buckets; those of a pair are over 0.8 similar.
+        one = [*base]
+        one[7 + i % 20], one[30 + i % 13] = f"a{i}", f"b{i}"
+        rows += [(2 * i, " ".join(one)), (2 * i + 1, " ".join([*one[:50 + i % 5], f"c{i}", *one[51 + i % 5:]]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    paragraphs = passages.sketches(docs, 17, 13, 34).where("bands is not null").localCheckpoint()
+    for most in (1024, 16):
+        monkeypatch.setattr(passages, "PART_PARAGRAPHS", most)
+        found = {r.key: r.component_id for r in passages.similar_paragraphs(docs, paragraphs).collect()}
+        groups = {}
+        for row in paragraphs.collect():
+            groups.setdefault(found.get(row.key, row.key), set()).add(row.doc_id)
+        assert sorted(map(sorted, groups.values())) == [[2 * i, 2 * i + 1] for i in range(80)]
+
+
 def test_parts_shared_with_different_documents_are_never_all_removed(spark):
     one, other = numbered(0, 60), numbered(100, 60)
     docs = spark.createDataFrame([(1, one), (2, f"{one} {other}"), (3, other)], "doc_id long, text string")
