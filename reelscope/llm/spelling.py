op12_spelling_variants: find each pair of near words once

Symptom: The search for near words took half of the CPU time, and its pairs made up most of the shuffled data.
Evidence: Over 0.51 GB the index search took 150 of 290 CPU seconds. Every pair was found from both of its words, often by several tasks, and 7.9 million pairs were shuffled only to remove repeats.
Fix: A word now looks only for words with one letter fewer or a higher letter in one place, and the pair counts for both words. Each pair belongs to one task, so tasks return a count and the most used near word instead of all pairs.
Effect: at 0.6 GB of input CPU 1277 -> 795 s, shuffle 0.64 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 58 -> 31 s, peak JVM execution memory of a task 134 -> 101 MB; at 6 GB of input CPU 9430 -> 4907 s, shuffle 4.64 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 329 -> 110 s, peak JVM execution memory of a task 503 -> 369 MB; with hot keys, at 0.6 GB of input CPU 426 -> 362 s, shuffle 0.25 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 84 -> 73 MB.

@@ -85,49 +85,48 @@ class BeginningsIndex:
         return owner, self.owner[self.steps[place]]
 
 
-def one_error(index: BeginningsIndex, letters: np.ndarray, starts: np.ndarray, lengths: np.ndarray, exact: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Query and word of all pairs that differ by one letter after the first ``exact`` letters of the query."""
+def one_error(index: BeginningsIndex, letters: np.ndarray, starts: np.ndarray, lengths: np.ndarray, exact: np.ndarray,
+              spare: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Query and word of all pairs where the word is the query with one letter left out or replaced by one of a higher number.
+
+    The error lies after the first ``exact`` letters of the query.  Only letters marked in ``spare`` are left out.
+    """
     query = np.arange(len(starts))
     low, high = np.zeros(len(starts), np.int64), np.full(len(starts), index.words)
     found = []
-    for place in range(lengths.max(initial=0) + 1):
+    for place in range(lengths.max(initial=0)):
         # All before this place matched.  Here the error may be, and the rest must match.
         inside = place < lengths[query]
-        letter = np.where(inside, letters[np.minimum(starts[query] + place, len(letters) - 1)], 0)
-        open_ = place >= exact[query]
+        query, low, high = query[inside], low[inside], high[inside]
+        letter = letters[starts[query] + place]
+        open_ = np.flatnonzero(place >= exact[query])
         owner, other = index.following(low[open_], high[open_])
-        at = np.flatnonzero(open_)[owner]
-        next_low, next_high = index.extend(other, low[at], high[at])
-        changed = inside[at] & (other != letter[at])
-        left_out = open_ & inside
-        states = [np.concatenate(parts) for parts in zip(
-            (query[at], np.full(len(at), place), next_low, next_high),  # A letter more
-            (query[at][changed], np.full(changed.sum(), place + 1), next_low[changed], next_high[changed]),
-            (query[left_out], np.full(left_out.sum(), place + 1), low[left_out], high[left_out]))]
-        found.append(matched_rest(index, letters, starts, lengths, *states))
-        query, low, high, letter = query[inside], low[inside], high[inside], letter[inside]
+        at = open_[owner]
+        at, other = at[other > letter[at]], other[other > letter[at]]
+        left_out = open_[spare[starts[query[open_]] + place]]
+        states = [np.concatenate(parts) for parts in zip((query[at], *index.extend(other, low[at], high[at])),
+                                                         (query[left_out], low[left_out], high[left_out]))]
+        found.append(matched_rest(index, letters, starts, lengths, place + 1, *states))
         low, high = index.extend(letter, low, high)
         alive = low < high
         query, low, high = query[alive], low[alive], high[alive]
-        if not len(query):
-            break
-    pairs = np.unique(np.concatenate([q * index.words + w for q, w in found]))
-    return np.divmod(pairs, index.words)
+    return tuple(np.concatenate(side) for side in zip(*found))
 
 
-def matched_rest(index: BeginningsIndex, letters: np.ndarray, starts: np.ndarray, lengths: np.ndarray,
-                 query: np.ndarray, place: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def matched_rest(index: BeginningsIndex, letters: np.ndarray, starts: np.ndarray, lengths: np.ndarray, place: int,
+                 query: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Extend each state by the query's letters from ``place`` to its end; the query and the word of those that reach one."""
     queries, words = [query[:0]], [query[:0]]
     while len(query):
+        alive = low < high
+        query, low, high = query[alive], low[alive], high[alive]
         done = place == lengths[query]
         owner, word = index.complete(low[done], high[done])
         queries.append(query[done][owner])
         words.append(word)
-        query, place, low, high = query[~done], place[~done], low[~done], high[~done]
+        query, low, high = query[~done], low[~done], high[~done]
         low, high = index.extend(letters[starts[query] + place], low, high)
-        alive = low < high
-        query, place, low, high = query[alive], place[alive] + 1, low[alive], high[alive]
+        place += 1
     return np.concatenate(queries), np.concatenate(words)
 
 
@@ -135,28 +134,46 @@ def near_pairs(words: list[str], backwards: bool) -> tuple[np.ndarray, np.ndarra
     """Positions of all pairs of distinct ``words`` that share the first half and differ by one letter in the second.
 
     With ``backwards``, the last half is shared and the error lies in the first.
+    Each pair comes once, in either order, and in one of the two directions only.
     """
     texts = [w[::-1] for w in words] if backwards else words
     names, letters = np.unique(np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32), return_inverse=True)
     letters, lengths = letters + 1, np.array([len(w) for w in words])
     index, starts = BeginningsIndex(letters, lengths), np.cumsum(lengths) - lengths
     exact = lengths - lengths // 2 if backwards else lengths // 2
+    # Leaving out any letter of a run of equal ones gives the same word, so only the run's last one is left out, as the word is read forwards.
+    spare = np.ones(len(letters), bool)
+    differs = letters[1:] != letters[:-1]
+    if backwards:
+        spare[1:] = differs
+        spare[starts] = True
+    else:
+        spare[:-1] = differs
+        spare[starts + lengths - 1] = True
     found = []
     for first in range(0, len(words), SLICE):
         part = slice(first, first + SLICE)
-        query, word = one_error(index, letters, starts[part], lengths[part], exact[part])
+        query, word = one_error(index, letters, starts[part], lengths[part], exact[part], spare)
         found.append((query + first, word))
     return tuple(np.concatenate(side) for side in zip(*found))
 
 
 def link_words(rows: pd.DataFrame) -> pd.DataFrame:
-    """``word, near, near_n`` for the near words among those of a task."""
-    found = [pd.DataFrame({"word": [], "near": [], "near_n": []})]
-    for backwards, group in rows.groupby("backwards"):
-        group = group.drop_duplicates("word")  # Words of a large group come once for each part they meet.
-        words, n = group["word"].to_numpy(), group["n"].to_numpy()
+    """``word, n_near, form, form_n``: how many near words each word has among those of a task, and the most used of them.
+
+    Two words meet as near ones in a single group of a single task, so the numbers of several tasks add up.
+    """
+    found = []
+    for (backwards, low, high), group in rows.groupby(["backwards", "low", "high"]):
+        group = group.drop_duplicates("word").sort_values("word")
+        words, n, part = group["word"].to_numpy(), group["n"].to_numpy(), group["part"].to_numpy()
         one, other = near_pairs(words.tolist(), backwards)
-        found.append(pd.DataFrame({"word": words[one], "near": words[other], "near_n": n[other]}))
+        here = (part[one] != part[other]) | (low == high)  # Words of the same part meet where low is high.
+        one, other = np.concatenate([one[here], other[here]]), np.concatenate([other[here], one[here]])
+        order = np.lexsort((other, -n[other], one))
+        word, first, near = np.unique(one[order], return_index=True, return_counts=True)
+        form = other[order][first]
+        found.append(pd.DataFrame({"word": words[word], "n_near": near, "form": words[form], "form_n": n[form]}))
     return pd.concat(found)
 
 
@@ -200,11 +217,11 @@ def spelling_variants(counts: DataFrame, factor: int) -> DataFrame:
     sides = F.explode(F.array(F.struct(F.lit(False).alias("backwards"), F.left("word", F.lit(SHARED_LETTERS)).alias("shared")),
                               F.struct(F.lit(True).alias("backwards"), F.right("word", F.lit(SHARED_LETTERS)).alias("shared"))))
     placed = words.select("word", "n", sides.alias("side")).select("word", "n", "side.*", F.xxhash64("side").alias("place"))
-    dealt = meeting_groups(placed, "place", "word", PART_WORDS)
-    pairs = (dealt.groupBy(task_key(2 * words.count(), TASK_WORDS, "place", "low", "high"))
-             .applyInPandas(link_words, "word string, near string, near_n long").distinct())
-    best = F.min(F.struct((-F.col("near_n")).alias("order"), F.col("near").alias("form")))
-    near = pairs.groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
+    task = task_key(2 * words.count(), TASK_WORDS, "place", "low", "high").alias("task")
+    dealt = meeting_groups(placed, "place", "word", PART_WORDS).select("word", "n", "backwards", "part", "low", "high", task)
+    linked = dealt.groupBy("task").applyInPandas(link_words, "word string, n_near long, form string, form_n long")
+    best = F.min(F.struct((-F.col("form_n")).alias("order"), "form"))
+    near = linked.groupBy("word").agg(F.sum("n_near").alias("n_near"), best.alias("best"))
     form = F.when(-F.col("best.order") >= factor * F.col("n"), F.col("best.form"))
     named = saved(words.join(near, "word", "left").select(
         "word", form.alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(form.isNotNull(), -F.col("best.order")).alias("form_n")))

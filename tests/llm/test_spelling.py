@@ -44,6 +44,13 @@ def test_variants_match_all_pairs(spark, monkeypatch, part_words):
     assert spelling.spelling_variants(frame.limit(0), 10).count() == 0
 
 
+def test_each_near_pair_is_found_once():
+    pick = random.Random(5)
+    words = sorted({"".join(pick.choice("abc") for _ in range(pick.randint(6, 9))) for _ in range(300)} | {"aaaaaa", "aaaaaaa", "baaaaaab", "baaaaaaab"})
+    found = [tuple(sorted((words[a], words[b]))) for backwards in (False, True) for a, b in zip(*spelling.near_pairs(words, backwards))]
+    assert sorted(found) == [(a, b) for a in words for b in words if a < b and one_apart(a, b)]
+
+
 def test_words_are_runs_of_latin_letters(spark, odd_documents):
     docs = spark.createDataFrame([(1, "Wonderful-ÉCLAIRS o'clockwork naïveté2seventh short"), (2, None), (3, "")], "doc_id long, text string")
     assert [r.word for r in spelling.word_runs(docs, 7).collect()] == ["wonderful", "ÉclairS".replace("S", "s"), "clockwork", "naïveté", "seventh"]
